@@ -1,0 +1,19 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+
+    Meant for dimensions (the instrument universe, the contract master, a handful of
+    expiries) read directly from a table: the check reads at most ``max_rows + 1``
+    rows. Above the bound the DataFrame is returned unmarked, and adaptive execution
+    chooses the join from measured sizes, splitting skewed partitions if needed.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
