@@ -92,7 +92,13 @@ def clean_bars(bars: DataFrame, market: str) -> DataFrame:
         df = df.withColumn("coi", F.coalesce(F.col("coi"), F.lit(0).cast("bigint")))
     df = df.repartition("symbol", "trade_date")
     keys = ["symbol", "trade_date", "ts"] + (["fut_series"] if market == "futures" else [])
-    return first_per_key(df, keys, arrival_order())
+    # Exact ties on the arrival order are settled by the remaining values in turn.
+    # Besides making the pick deterministic, this makes every branch of a feature job
+    # (per minute and per day) keep the same columns below this exchange, so the
+    # shuffle of the cleaned bars is planned once and reused.
+    rest = ["open", "high", "low", "vwap", "cum_vol"] + (["coi", "oi"] if market == "futures" else [])
+    order = arrival_order() + [F.col(c).asc_nulls_last() for c in rest]
+    return first_per_key(df, keys, order)
 
 
 def clean_cash_bars(bars: DataFrame) -> DataFrame:

@@ -169,6 +169,19 @@ def futures_summary(bars: DataFrame, span: int = params.DEFAULT_SPAN, symbols: l
     return rollup(sig)
 
 
+def rolling_columns(sd_rolling: int = params.DEFAULT_SD_ROLLING) -> dict[str, F.Column]:
+    """Rolling mean and sample deviation of daily spike intensity and closing volume
+    over the row and ``sd_rolling`` preceding rows of the symbol."""
+    w = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(-sd_rolling, 0)
+    vol = F.col("f_l30_volume").cast("double")
+    return {
+        "avg_f_spk_t_svr": F.avg("f_spk_t_svr").over(w),
+        "sd_f_spk_t_svr": F.stddev_samp("f_spk_t_svr").over(w),
+        "avg_f_l30_volume": F.avg(vol).over(w),
+        "sd_f_l30_volume": F.stddev_samp(vol).over(w),
+    }
+
+
 def rolling_summary(features: DataFrame, sd_rolling: int = params.DEFAULT_SD_ROLLING,
                     symbols: list[str] | None = None, fetch_date=None, insert_date=None) -> DataFrame:
     """Rolling mean and sample deviation of daily spike intensity and closing volume.
@@ -183,19 +196,22 @@ def rolling_summary(features: DataFrame, sd_rolling: int = params.DEFAULT_SD_ROL
         df = df.where(F.col("symbol").isin(list(symbols)))
     if fetch_date is not None:
         df = df.where(F.col("trade_date") >= F.lit(fetch_date).cast("date"))
-    w = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(-sd_rolling, 0)
-    out = df.select(
-        "symbol", "trade_date",
-        F.avg("f_spk_t_svr").over(w).alias("avg_f_spk_t_svr"),
-        F.stddev_samp("f_spk_t_svr").over(w).alias("sd_f_spk_t_svr"),
-        F.avg(F.col("f_l30_volume").cast("double")).over(w).alias("avg_f_l30_volume"),
-        F.stddev_samp(F.col("f_l30_volume").cast("double")).over(w).alias("sd_f_l30_volume"),
-    )
+    cols = rolling_columns(sd_rolling)
+    out = df.select("symbol", "trade_date", *[c.alias(n) for n, c in cols.items()])
     if insert_date is not None:
         out = out.where(F.col("trade_date") >= F.lit(insert_date).cast("date"))
     return out
 
 
+def with_rolling(table: DataFrame, sd_rolling: int = params.DEFAULT_SD_ROLLING) -> DataFrame:
+    """The feature table with the rolling family's columns computed over its own rows.
+
+    Equal to upserting :func:`rolling_summary` of the whole table into it, without
+    planning the table a second time.
+    """
+    return table.withColumns(rolling_columns(sd_rolling))
+
+
 # ---- narrower views of the same plan -------------------------------------------------
 
 def consolidated(bars: DataFrame) -> DataFrame:

@@ -142,8 +142,7 @@ def merged_daily_features(spark: SparkSession, root: str, span: int = params.DEF
     left it.
     """
     table = merge_columns(cash_summary(spark, root, span), futures_summary(spark, root, span), KEYS)
-    rolling = futures.rolling_summary(table, sd_rolling)
-    return merge_columns(table, rolling, KEYS)
+    return futures.with_rolling(table, sd_rolling)
 
 
 def daily_features_merge(spark: SparkSession, root: str, span: int = params.DEFAULT_SPAN,
