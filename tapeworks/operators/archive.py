@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapeworks import params
 from tapeworks.functions.columns import first_per_key
-from tapeworks.operators.bars import arrival_order
+from tapeworks.operators.bars import delivery_order
 
 CASH_ARCHIVE = ["open", "high", "low", "close", "vwap", "volume", "cum_vol"]
 FUTURES_ARCHIVE = CASH_ARCHIVE + ["coi", "oi"]
@@ -21,7 +21,7 @@ FUTURES_ARCHIVE = CASH_ARCHIVE + ["coi", "oi"]
 
 def first_delivery(bars: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key, earliest received first, ties to least volume then close."""
-    return first_per_key(bars, keys, arrival_order())
+    return first_per_key(bars, keys, delivery_order(bars.columns))
 
 
 def wide_layout(cash: DataFrame, futures: DataFrame) -> DataFrame:

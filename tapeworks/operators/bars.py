@@ -73,6 +73,15 @@ def arrival_order() -> list[Column]:
             F.col("close").asc_nulls_last()]
 
 
+TIE_BREAK = ["open", "high", "low", "vwap", "cum_vol", "coi", "oi"]
+
+
+def delivery_order(columns: list[str]) -> list[Column]:
+    """A total order on deliveries of one key: the arrival order, then the remaining
+    values in turn, so that the first delivery is well defined even for exact ties."""
+    return arrival_order() + [F.col(c).asc_nulls_last() for c in TIE_BREAK if c in columns]
+
+
 def with_trade_date(bars: DataFrame) -> DataFrame:
     return bars.withColumn("trade_date", F.to_date("ts"))
 
@@ -92,12 +101,10 @@ def clean_bars(bars: DataFrame, market: str) -> DataFrame:
         df = df.withColumn("coi", F.coalesce(F.col("coi"), F.lit(0).cast("bigint")))
     df = df.repartition("symbol", "trade_date")
     keys = ["symbol", "trade_date", "ts"] + (["fut_series"] if market == "futures" else [])
-    # Exact ties on the arrival order are settled by the remaining values in turn.
-    # Besides making the pick deterministic, this makes every branch of a feature job
-    # (per minute and per day) keep the same columns below this exchange, so the
-    # shuffle of the cleaned bars is planned once and reused.
-    rest = ["open", "high", "low", "vwap", "cum_vol"] + (["coi", "oi"] if market == "futures" else [])
-    order = arrival_order() + [F.col(c).asc_nulls_last() for c in rest]
+    # The total order also makes every branch of a feature job (per minute and per
+    # day) keep the same columns below this exchange, so the shuffle of the cleaned
+    # bars is planned once and reused.
+    order = delivery_order(df.columns)
     return first_per_key(df, keys, order)
 
 

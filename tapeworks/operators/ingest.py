@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.functions.columns import first_per_key, non_negative, non_negative_number, positive_finite
-from tapeworks.operators.bars import arrival_order, in_session
+from tapeworks.operators.bars import delivery_order, in_session
 
 # A plain decimal number: optional sign, digits, optional fraction.
 PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
@@ -132,4 +132,4 @@ def keyed_bar_rows(bars: DataFrame, market: str) -> DataFrame:
     keys = ["symbol", "ts"] + (["fut_series"] if market == "futures" else [])
     values = BAR_COLUMNS + (["coi", "oi"] if market == "futures" else [])
     rows = bars.select(*keys, *values, "received_at").withColumn("trade_date", F.to_date("ts"))
-    return first_per_key(rows, keys, arrival_order())
+    return first_per_key(rows, keys, delivery_order(rows.columns))

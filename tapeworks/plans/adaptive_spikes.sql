@@ -9,23 +9,29 @@ WITH valid AS (
 ),
 clean AS (
     SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY received_at, volume, close) AS rn
+        SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY received_at, volume, close, open, high, low, vwap, cum_vol) AS rn
         FROM valid) WHERE rn = 1
 ),
 sma AS (
-    SELECT symbol, ts, volume,
-           avg(volume) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 60 PRECEDING AND CURRENT ROW) AS smavolume
+    SELECT symbol, ts, CAST(volume AS HUGEINT) AS volume,
+           sum(CAST(volume AS HUGEINT)) OVER w AS s_vol, count(volume) OVER w AS n_vol
     FROM clean
+    WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 60 PRECEDING AND CURRENT ROW)
 ),
 ratio AS (
-    SELECT symbol, ts, round(CASE WHEN smavolume <> 0 THEN volume / smavolume END, 4) AS volume_ratio FROM sma
+    -- round(volume / mean volume, 4) half up, as an integer count of 1/10000.
+    SELECT symbol, ts,
+           CASE WHEN s_vol <> 0 THEN (volume * n_vol * 20000 + s_vol) // (2 * s_vol) END AS r4
+    FROM sma
 ),
 ema AS (
-    SELECT symbol, ts, volume_ratio,
-           round(3.82 * avg(volume_ratio) OVER (PARTITION BY symbol ORDER BY ts
-                                               ROWS BETWEEN 60 PRECEDING AND CURRENT ROW), 4) AS emavol_ratio
+    -- round(3.82 * mean of the ratios, 4) half up, in the same integer units.
+    SELECT symbol, ts, r4,
+           CASE WHEN count(r4) OVER w > 0
+                THEN (382 * sum(r4) OVER w * 2 + 100 * count(r4) OVER w) // (200 * count(r4) OVER w) END AS e4
     FROM ratio
+    WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 60 PRECEDING AND CURRENT ROW)
 )
-SELECT symbol, ts, volume_ratio, emavol_ratio,
-       coalesce(volume_ratio > emavol_ratio, false) AS spike
+SELECT symbol, ts, CAST(r4 AS DOUBLE) / 10000 AS volume_ratio, CAST(e4 AS DOUBLE) / 10000 AS emavol_ratio,
+       coalesce(r4 > e4, false) AS spike
 FROM ema

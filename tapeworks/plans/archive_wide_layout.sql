@@ -1,10 +1,10 @@
 -- One row per cash minute with F1, F2, F3 alongside, F2 and F3 falling back per symbol.
 WITH c AS (
-    SELECT * FROM cash_bars QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY received_at, volume, close) = 1
+    SELECT * FROM cash_bars QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY received_at, volume, close, open, high, low, vwap, cum_vol) = 1
 ),
 f AS (
     SELECT * FROM futures_bars
-    QUALIFY row_number() OVER (PARTITION BY symbol, ts, fut_series ORDER BY received_at, volume, close) = 1
+    QUALIFY row_number() OVER (PARTITION BY symbol, ts, fut_series ORDER BY received_at, volume, close, open, high, low, vwap, cum_vol, coi, oi) = 1
 ),
 has AS (
     SELECT symbol, bool_or(fut_series = 'F2') AS has2, bool_or(fut_series = 'F3') AS has3 FROM futures_bars GROUP BY symbol

@@ -9,7 +9,7 @@ WITH valid AS (
 ),
 clean AS (
     SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY received_at, volume, close) AS rn
+        SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY received_at, volume, close, open, high, low, vwap, cum_vol) AS rn
         FROM valid) WHERE rn = 1
 ),
 sma AS (

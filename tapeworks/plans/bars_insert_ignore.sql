@@ -2,11 +2,11 @@
 WITH t AS (SELECT (SELECT CAST(max(CAST(ts AS DATE)) AS TIMESTAMP) FROM futures_bars) AS cut),
 stored AS (
     SELECT * FROM futures_bars WHERE received_at < (SELECT cut FROM t)
-    QUALIFY row_number() OVER (PARTITION BY symbol, ts, fut_series ORDER BY received_at, volume, close) = 1
+    QUALIFY row_number() OVER (PARTITION BY symbol, ts, fut_series ORDER BY received_at, volume, close, open, high, low, vwap, cum_vol, coi, oi) = 1
 ),
 batch AS (
     SELECT * FROM futures_bars WHERE received_at >= (SELECT cut FROM t)
-    QUALIFY row_number() OVER (PARTITION BY symbol, ts, fut_series ORDER BY received_at, volume, close) = 1
+    QUALIFY row_number() OVER (PARTITION BY symbol, ts, fut_series ORDER BY received_at, volume, close, open, high, low, vwap, cum_vol, coi, oi) = 1
 )
 SELECT *, false AS from_batch FROM stored
 UNION ALL

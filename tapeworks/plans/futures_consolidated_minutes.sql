@@ -11,7 +11,7 @@ WITH valid AS (
 clean AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY symbol, ts, fut_series
-                                     ORDER BY received_at, volume, close) AS rn
+                                     ORDER BY received_at, volume, close, open, high, low, vwap, cum_vol, coalesce(coi, 0), oi) AS rn
         FROM valid) WHERE rn = 1
 ),
 minutes AS (

@@ -5,5 +5,5 @@ WITH ok AS (
 )
 SELECT symbol, series, open, high, low, close, last, prevclose, tottrdqty, tottrdval, trade_date,
        totaltrades, isin, avg_price, deliv_qty, deliv_per
-FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY report_file, line_no, series, close) AS rn
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY report_file, line_no, series, close, "open", "high", "low", "last", "prevclose", "tottrdqty", "tottrdval", "totaltrades", "isin", "avg_price", "deliv_qty", "deliv_per") AS rn
       FROM ok) WHERE rn = 1

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tapeworks import params
 from tapeworks.operators import archive as arch
-from tapeworks.operators.bars import arrival_order
+from tapeworks.operators.bars import delivery_order
 from tapeworks.plans import bars as bar_jobs
 from tapeworks.plans import runs
 from tapeworks.sinks.first_arrival import apply_first_arrival
@@ -54,7 +54,7 @@ def run_bars_dedup_stream(spark: SparkSession, source_dir: str, schema: T.Struct
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*[f.name for f in schema.fields]).withColumn("trade_date", F.to_date("ts"))
-        apply_first_arrival(spark, target, rows, CASH_KEYS, arrival_order(), "trade_date")
+        apply_first_arrival(spark, target, rows, CASH_KEYS, delivery_order(rows.columns), "trade_date")
 
     _run(landed_files(spark, source_dir, schema, max_files_per_trigger), handle, checkpoint, "bars_dedup")
 
