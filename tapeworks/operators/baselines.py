@@ -56,16 +56,25 @@ def with_volume_baseline(daily: DataFrame, span: int = params.DEFAULT_SPAN,
     """Adds the lagged mean of ``day_volume`` and the per-minute spike threshold.
 
     Besides the double ``baseline`` and ``smavol``, it keeps the exact frame sum and
-    count (``frame_sum``, ``frame_n``): spike tests compare integers,
-    ``volume * frame_n * den > frame_sum * num`` with ``factor = num / den``, so a
-    volume exactly at the threshold never flips on rounding.
+    count (``frame_sum``, ``frame_n``) and the day's integer spike floor: with
+    ``factor = num / den``, an integral volume exceeds the threshold exactly when
+    ``volume * frame_n * den > frame_sum * num``, that is when it exceeds
+    ``spike_floor = (frame_sum * num) div (frame_n * den)``. The floor is an exact
+    integer division computed once per day, so the per-minute test is one ``long``
+    comparison and a volume at the threshold never flips on rounding.
     """
+    num, den = fraction(factor)
     w = lagged_frame(span, gap)
+    has_base = F.col("frame_n").isNotNull() & (F.col("frame_n") > 0) & (F.col("frame_sum") > 0)
+    floor = F.expr(
+        f"(cast(frame_sum as decimal(25,0)) * cast({num} as decimal(12,0))) div "
+        f"(cast(frame_n as decimal(10,0)) * cast({den} as decimal(20,0)))")
     return (
         daily.withColumn("frame_sum", F.sum("day_volume").over(w))
         .withColumn("frame_n", F.count("day_volume").over(w))
         .withColumn("baseline", F.try_divide(F.col("frame_sum").cast("double"), F.col("frame_n")))
         .withColumn("smavol", F.col("baseline") * F.lit(float(factor)))
+        .withColumn("spike_floor", F.when(has_base, floor))
     )
 
 
@@ -79,13 +88,10 @@ def with_oi_baselines(daily: DataFrame, span: int = params.DEFAULT_SPAN,
     )
 
 
-def threshold_exceeded(volume: Column, factor: Decimal = params.VOLUME_FACTOR) -> Column:
-    """``volume > smavol`` in exact integer arithmetic; False without a baseline."""
-    num, den = fraction(factor)
-    lhs = as_int_dec(volume) * as_int_dec(F.col("frame_n"), 10) * dec(den, 20)
-    rhs = as_int_dec(F.col("frame_sum"), 25) * dec(num, 12)
-    has_base = F.col("frame_n").isNotNull() & (F.col("frame_n") > 0) & (F.col("frame_sum") > 0)
-    return F.coalesce(has_base & (lhs > rhs), F.lit(False))
+def threshold_exceeded(volume: Column) -> Column:
+    """``volume > smavol`` exactly, for an integral volume against the day's
+    ``spike_floor``; False without a baseline."""
+    return F.coalesce(volume > F.col("spike_floor"), F.lit(False))
 
 
 def ratio_sum(volume_sum: Column, factor: Decimal = params.VOLUME_FACTOR, scale: int = 2) -> Column:

@@ -51,7 +51,7 @@ def daily_context(clean: DataFrame, span: int = params.DEFAULT_SPAN,
 
 def _context_columns() -> list[str]:
     return ["symbol", "trade_date", "day_high", "day_low", "day_range",
-            "baseline", "smavol", "frame_sum", "frame_n"]
+            "baseline", "smavol", "frame_sum", "frame_n", "spike_floor"]
 
 
 def signal_bars(bars: DataFrame, span: int = params.DEFAULT_SPAN, symbols: list[str] | None = None,
@@ -75,7 +75,7 @@ def signal_bars(bars: DataFrame, span: int = params.DEFAULT_SPAN, symbols: list[
         "volume_ratio": signals.volume_ratio(),
         **zones,
         "small_rng": signals.narrow_range(narrow_limit),
-        "_spike": baselines.threshold_exceeded(F.col("volume"), factor),
+        "_spike": baselines.threshold_exceeded(F.col("volume")),
         "_closing": signals.in_closing_hour("ts", closing_hour),
     })
     spike = F.col("_spike")

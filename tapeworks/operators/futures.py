@@ -59,13 +59,13 @@ def signal_minutes(bars: DataFrame, span: int = params.DEFAULT_SPAN, symbols: li
     minutes = consolidated_minutes(bars, symbols, fetch_date)
     ctx = daily_context(minutes, span, factor).select(
         "symbol", "trade_date", "day_high", "day_low", "day_range", "smavol",
-        "frame_sum", "frame_n", "mov_avg_oi_form", "mov_avg_oi_cover")
+        "frame_sum", "frame_n", "spike_floor", "mov_avg_oi_form", "mov_avg_oi_cover")
     df = minutes.join(ctx, ["symbol", "trade_date"], "left")
     df = df.withColumns({
         "volume_ratio": signals.volume_ratio("t_volume"),
         "_p": signals.oi_percent(),
         **signals.zone_flags(),
-        "_spike": baselines.threshold_exceeded(F.col("t_volume"), factor),
+        "_spike": baselines.threshold_exceeded(F.col("t_volume")),
         "_form": signals.oi_build_up(oi_low, oi_high),
         "_cover": signals.oi_unwinding(oi_low, oi_high),
         "_closing": signals.in_closing_hour("ts", closing_hour),

@@ -125,12 +125,16 @@ def futures_summary(spark: SparkSession, root: str, span: int = params.DEFAULT_S
 
 # ---- the wide daily table -----------------------------------------------------------
 
+FEATURE_COLUMNS = (KEYS + cash.SUMMARY_COLUMNS[2:] + futures.SUMMARY_COLUMNS[2:]
+                   + futures.ROLLING_COLUMNS)
+
+
 def feature_table_schema(spark: SparkSession, root: str) -> DataFrame:
     """Empty wide table with all 45 columns (keys, cash, futures and rolling families)."""
     c = cash_summary(spark, root).where(F.lit(False))
     f = futures_summary(spark, root).where(F.lit(False))
     r = futures.rolling_summary(f.select(*KEYS, "f_spk_t_svr", "f_l30_volume")).where(F.lit(False))
-    return merge_columns(merge_columns(c, f, KEYS), r, KEYS)
+    return merge_columns(merge_columns(c, f, KEYS), r, KEYS).select(*FEATURE_COLUMNS)
 
 
 def merged_daily_features(spark: SparkSession, root: str, span: int = params.DEFAULT_SPAN,
@@ -148,8 +152,7 @@ def merged_daily_features(spark: SparkSession, root: str, span: int = params.DEF
 def daily_features_merge(spark: SparkSession, root: str, span: int = params.DEFAULT_SPAN,
                          sd_rolling: int = params.DEFAULT_SD_ROLLING) -> DataFrame:
     """The 45-column daily feature table."""
-    order = feature_table_schema(spark, root).columns
-    return merged_daily_features(spark, root, span, sd_rolling).select(*order)
+    return merged_daily_features(spark, root, span, sd_rolling).select(*FEATURE_COLUMNS)
 
 
 def futures_rolling_summary(spark: SparkSession, root: str, sd_rolling: int = params.DEFAULT_SD_ROLLING,
