@@ -18,7 +18,7 @@ from tapeworks.operators import archive as arch
 from tapeworks.operators import bars as bar_ops
 from tapeworks.operators import ingest
 from tapeworks.sinks.keyed import insert_ignore_table
-from tapeworks.sources import contracts, universe
+from tapeworks.sources import archives, contracts, universe
 from tapeworks.sources.tables import read_table
 
 BAR_TABLE_COLUMNS = ["market", "symbol", "ts", "fut_series", "open", "high", "low", "close", "vwap",
@@ -210,6 +210,16 @@ def backfill_bars(spark: SparkSession, root: str, start_date: dt.date | str | No
                          read_table(spark, root, "futures_bars"), start_date)
 
 
+def backfill_from_archives(spark: SparkSession, root: str, archive_path: str,
+                           start_date: dt.date | str | None = None) -> DataFrame:
+    """As :func:`backfill_bars`, reading the bars from per-symbol CSV archives at
+    ``archive_path`` (as :func:`write_archive` writes them) instead of the bar tables.
+    Among repeated keys the row from the older archive file wins."""
+    wide = archives.read_archive(spark, archive_path)
+    return backfill_rows(read_table(spark, root, "instruments"), archives.archive_cash_bars(wide),
+                         archives.archive_futures_bars(wide), start_date)
+
+
 def write_backfill(spark: SparkSession, root: str, warehouse: str,
                    start_date: dt.date | str | None = None) -> dict:
     """Backfill into ``warehouse``: bar tables partitioned by trade date

@@ -100,3 +100,25 @@ def test_bars_from_archive(spark, scratch):
 
     since = archive_cash_bars(back, start_date="2024-01-03")
     assert rows_of(since, ["symbol", "ts"]) == [("1234", at(0, dt.date(2024, 1, 3)))]
+
+
+def test_backfill_from_archives(spark, scratch, sf0001):
+    from tapeworks.plans import bars as bar_plans
+    from tapeworks.sources.tables import read_table
+
+    path = os.path.join(scratch, "archive")
+    write_archive(arch.wide_layout(read_table(spark, sf0001, "cash_bars"),
+                                   read_table(spark, sf0001, "futures_bars")), path)
+    start = "2024-01-03"
+    from_archive = bar_plans.backfill_from_archives(spark, sf0001, path, start)
+    from_tables = bar_plans.backfill_bars(spark, sf0001, start)
+    assert from_archive.columns == from_tables.columns
+    cash_a = from_archive.where(F.col("market") == "cash")
+    cash_t = from_tables.where(F.col("market") == "cash")
+    # An archive keeps each key's first delivery; where that delivery is valid the
+    # table path keeps the very same row, where it is not the archive loses the key.
+    assert cash_a.count() > 0
+    assert cash_a.exceptAll(cash_t).count() == 0
+    assert cash_a.where(F.col("ts") < F.lit(start).cast("timestamp_ntz")).count() == 0
+    keys = ["market", "symbol", "ts", "fut_series"]
+    assert from_archive.groupBy(*keys).count().where(F.col("count") > 1).count() == 0
