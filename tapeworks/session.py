@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,13 +40,19 @@ def local_session(app: str = "tapeworks", cores: int = 8, shuffle_partitions: in
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory); the
-    caller must configure one, since a machine-local folder does not survive the
-    loss of an executor on a cluster.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). On a
+    cluster one must be configured, since a machine-local folder does not survive the
+    loss of an executor; a local session without one gets a temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if root:
+            context.setCheckpointDir(root)
+        elif context.master.split("[")[0] == "local":
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tapeworks-"))
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     return root.rstrip("/")
