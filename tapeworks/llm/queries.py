@@ -11,7 +11,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.llm import bpe, decontaminate, pii, simhash, toxicity
+from tapeworks.llm import bpe, decontaminate, embeddings, language_model, pii, quality, sharding, simhash, toxicity, warc
+from tapeworks.functions.positions import positions_by_block
+from tapeworks.session import scratch_path
 from tapeworks.sources.tables import read_table
 
 #: Keys the pseudonyms where no key of one's own is given; a real one belongs in a secret store.
@@ -60,3 +62,54 @@ def learnable(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_o
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of documents and the benchmark items that they hold a passage of."""
     return decontaminate.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality, learned from the labels outside the held-out fold."""
+    docs = read_table(spark, root, "documents")
+    model = quality.fit(learnable(docs, read_table(spark, root, "labels"), "quality", 4, 2))
+    return quality.score(docs, model).select(
+        "doc_id", (toxicity.fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def vector_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's links and near-duplicate component."""
+    return embeddings.near_duplicates(read_table(spark, root, "embeddings"))
+
+
+def resharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents moved from six uneven shards, by source, to eight of nearly equal size.
+
+    Returns each document's new shard and its place in it, as read back from the new files.
+    """
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", "text", (F.crc32(F.coalesce("source", F.lit("")).cast("binary")) % 6).cast("int").alias("shard"))
+    path = scratch_path(spark, "shards")
+    stored = sharding.rewrite(spark, sharding.reshard(docs, 8), path)
+    text = F.coalesce("text", F.lit(""))
+    rows = stored.select("doc_id", sharding.text_size(F.col("text")).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                         "shard", (F.col("old_shard") * sharding.BLOCKS + F.col("block")).alias("block")).checkpoint()
+    placed = positions_by_block(rows, ["shard"], "block", ["doc_id", "text_crc32"], "slot")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"), "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log-probability, learned from those outside the held-out fold."""
+    docs = read_table(spark, root, "documents")
+    held_out = toxicity.fold("doc_id", 5) == 1
+    return language_model.score(docs, docs.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages written to web archives and read back: payload size and digest, and what revisits what."""
+    path = scratch_path(spark, "archives")
+    warc.write(spark, read_table(spark, root, "pages"), path)
+    number = lambda c: F.regexp_extract(c, r"(-?\d+)>$", 1).cast("long")
+    records = warc.read(spark, path).select(
+        number("id").alias("page_id"), F.octet_length("payload").cast("long").alias("own_bytes"),
+        F.regexp_replace("digest", "^sha1:", "").alias("payload_digest"), F.col("type").alias("record_type"),
+        F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to")).checkpoint()
+    targets = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("target_bytes"))
+    return records.join(targets, "refers_to", "left").select(
+        "page_id", F.coalesce("target_bytes", "own_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
