@@ -184,8 +184,11 @@ def train(texts: list[bytes], toxic: list[int], epochs: int = 8, rate: float = 0
     texts, label = [texts[i] for i in some], label[some]
     inputs, first = windows(texts)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
-    seen = np.unique(np.stack([np.tile(text, WINDOW * inputs.shape[2]), inputs.transpose(0, 2, 1).ravel()]), axis=1)[1]
-    common = np.bincount(seen[seen >= 0], minlength=len(w["embed"])) >= LEAST_TEXTS
+    times = np.zeros(len(w["embed"]), np.int32)
+    for a, b in zip(first[:-1], first[1:], strict=True):
+        seen = np.unique(inputs[:, a:b])
+        times[seen[seen >= 0]] += 1
+    common = times >= LEAST_TEXTS
     sums = {name: np.zeros_like(x if name != "embed" else x[:, :1]) for name, x in w.items()}
     for epoch in range(epochs):
         if epoch < 2:
