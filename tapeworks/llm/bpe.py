@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from heapq import heappop, heappush
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,58 +28,94 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def replay_merges(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
-    """Token numbers of each piece, by merging all pieces at once in rank order.
+class Merges(NamedTuple):
+    """A rank table as arrays: which two tokens make which."""
 
-    The pieces lie end to end as one row of symbols. An index lists, for every merge that
-    is possible somewhere, the positions of its left symbol. The lowest rank is applied at
-    all its positions, from the left; only the pairs that a merge touches are looked up again.
+    single: np.ndarray  # the token of each byte
+    pairs: np.ndarray  # sorted: left << 32 | right
+    ranks: np.ndarray
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """What each pair merges to, or -1."""
+        wanted = left << 32 | right
+        place = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[place] == wanted, self.ranks[place], -1)
+
+
+def merges_of(ranks: dict[bytes, int]) -> Merges:
+    """All ways to put a token together from two others."""
+    found = sorted((ranks[t[:i]] << 32 | ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks)
+    pairs, merged = np.array(found or [(-1, -1)], np.int64).T
+    return Merges(np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int64), pairs.copy(), merged.copy())
+
+
+def replay_merges(pieces: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """The token numbers of all pieces, end to end, and where each piece's begin.
+
+    The pieces lie end to end as one row of symbols. An index lists, for every merge that is
+    possible somewhere, the positions of its left symbol. The lowest rank is applied to all
+    pieces that have it, in each at its first position, and only the pairs that a merge
+    touches are looked up again.
     """
-    ends = np.cumsum([len(p) for p in pieces]).tolist()
-    row = b"".join(pieces)
-    symbols: list[bytes | None] = [row[i:i + 1] for i in range(len(row))]
-    after = list(range(1, len(row) + 1))
-    before = list(range(-1, len(row) - 1))
-    for end in ends:
-        after[end - 1] = -1
-        if end < len(row):
-            before[end] = -1
+    row = merges.single[np.frombuffer(b"".join(pieces), np.uint8)]
+    sizes = np.array([len(p) for p in pieces], np.int64)
+    piece = np.repeat(np.arange(len(pieces)), sizes)
+    after = np.arange(1, len(row) + 1)
+    before = np.arange(-1, len(row) - 1)
+    ends = np.cumsum(sizes)
+    after[ends[sizes > 0] - 1] = -1
+    before[(ends - sizes)[sizes > 0]] = -1
     places: dict[int, list[int]] = {}
-    for left, right in enumerate(after):
-        if right >= 0 and (rank := ranks.get(row[left:right + 1])) is not None:
-            places.setdefault(rank, []).append(left)
-    waiting = sorted(places)
+    waiting: list[int] = []
+
+    def look_up(left: np.ndarray) -> None:
+        left = left[left >= 0]
+        left = left[after[left] >= 0]
+        ranks = merges.of(row[left], row[after[left]])
+        able = ranks >= 0
+        for rank, at in zip(ranks[able].tolist(), left[able].tolist(), strict=True):
+            if rank in places:
+                places[rank].append(at)
+            else:
+                places[rank] = [at]
+                heappush(waiting, rank)
+
+    ranks = np.where(after >= 0, merges.of(row, row[after]), -1) if len(row) else row
+    order = np.argsort(ranks, kind="stable")
+    waiting, starts = (x.tolist() for x in np.unique(ranks[order], return_index=True))
+    at_first = dict(zip(waiting, np.split(order, starts[1:]), strict=True)) if waiting else {}
+    if at_first.pop(-1, None) is not None:
+        waiting = waiting[1:]
     while waiting:
         rank = heappop(waiting)
-        todo = sorted(places.pop(rank, ()))
-        for done, left in enumerate(todo, 1):
-            right = after[left]
-            if symbols[left] is None or right < 0 or ranks.get(symbols[left] + symbols[right]) != rank:
-                continue  # an earlier merge took one of its symbols
-            symbols[left] += symbols[right]
-            symbols[right] = None
-            after[left] = after[right]
-            if after[left] >= 0:
-                before[after[left]] = left
-            sooner = False
-            for a, b in ((before[left], left), (left, after[left])):
-                if a >= 0 and b >= 0 and (new := ranks.get(symbols[a] + symbols[b])) is not None:
-                    if new not in places:
-                        places[new] = []
-                        heappush(waiting, new)
-                    places[new].append(a)
-                    sooner |= new <= rank
-            if sooner and done < len(todo):  # what has become possible comes before the rest
-                if rank not in places:
-                    places[rank] = []
-                    heappush(waiting, rank)
-                places[rank] += todo[done:]
-                break
-    out, start = [], 0
-    for end in ends:
-        out.append([ranks[s] for s in symbols[start:end] if s is not None])
-        start = end
-    return out
+        left = np.array(places.pop(rank, ()), np.int64)
+        if rank in at_first:
+            left = np.concatenate([at_first.pop(rank), left])
+        left = np.unique(left)
+        left = left[(row[left] >= 0) & (after[left] >= 0)]
+        left = left[merges.of(row[left], row[after[left]]) == rank]  # else an earlier merge took a symbol
+        if not len(left):
+            continue
+        own = piece[left]
+        first = np.concatenate([[True], own[1:] != own[:-1]])
+        if not first.all():  # what a merge makes possible may come before the piece's next one
+            places[rank] = left[~first].tolist()
+            heappush(waiting, rank)
+            left = left[first]
+        right = after[left]
+        row[left], row[right] = rank, -1
+        after[left] = beyond = after[right]
+        before[beyond[beyond >= 0]] = left[beyond >= 0]
+        look_up(np.concatenate([before[left], left]))
+    there = row >= 0
+    return row[there].astype(np.int32), np.concatenate([[0], np.cumsum(np.bincount(piece[there], minlength=len(pieces)))])
+
+
+def _ragged(values: np.ndarray, first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen runs of ``values`` end to end, and their lengths."""
+    lengths = first[chosen + 1] - first[chosen]
+    ends = np.cumsum(lengths)
+    return values[np.arange(lengths.sum()) + np.repeat(first[chosen] - ends + lengths, lengths)], lengths
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -88,28 +125,33 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     empty texts have no tokens. The rank table is sent to every task; it is as large as the
     vocabulary, whatever the corpus. Other columns are ignored.
     """
-    table = docs.sparkSession.sparkContext.broadcast(ranks)
+    sent = docs.sparkSession.sparkContext.broadcast((ranks, merges_of(ranks)))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list[int]] = {}
+        whole, merges = sent.value
         find = regex.compile(pattern).findall
+        known: dict[str, int] = {}  # where a piece's tokens are
+        tokens, first = np.zeros(0, np.int32), np.zeros(1, np.int64)
         for batch in batches:
             texts = text_bytes(batch)
-            for part in slices(texts):
+            for part in slices(texts, 1 << 23):
                 pieces = [find(t.decode()) if t else [] for t in texts[part]]
                 if len(known) > REMEMBERED:
-                    known.clear()
-                new = []
-                for piece in set(chain.from_iterable(pieces)).difference(known):
-                    whole = table.value.get(piece.encode())
-                    if whole is None:
-                        new.append(piece)
-                    else:
-                        known[piece] = [whole]
-                known.update(zip(new, replay_merges([p.encode() for p in new], table.value), strict=True))
-                ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, p)), np.int32) for p in pieces]
-                offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids))
+                    known, tokens, first = {}, tokens[:0], first[:1]
+                new = list(set(chain.from_iterable(pieces)).difference(known))
+                raw = [p.encode() for p in new]
+                split_up = [r not in whole for r in raw]  # a piece that is a token stays one
+                more, begins = replay_merges([r for r, s in zip(raw, split_up, strict=True) if s], merges)
+                ones = np.array([whole[r] for r, s in zip(raw, split_up, strict=True) if not s], np.int32)
+                order = [p for p, s in zip(new, split_up, strict=True) if s] + [p for p, s in zip(new, split_up, strict=True) if not s]
+                known.update(zip(order, range(len(known), len(known) + len(order)), strict=True))
+                first = np.concatenate([first, len(tokens) + begins[1:], len(tokens) + len(more) + np.arange(1, len(ones) + 1)])
+                tokens = np.concatenate([tokens, more, ones])
+                counts = np.array([len(p) for p in pieces])
+                chosen = np.fromiter(map(known.__getitem__, chain.from_iterable(pieces)), np.int64, counts.sum())
+                ids, lengths = _ragged(tokens, first, chosen)
+                ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
+                lists = pa.ListArray.from_arrays(ends.astype(np.int32), ids)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], lists], ["doc_id", "ids"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(encoded, "doc_id long, ids array<int>")

@@ -37,7 +37,8 @@ def test_merges_equal_one_word_at_a_time():
         return [ranks[p] for p in parts]
 
     words = [bytes(draw.choices(b"abc", k=draw.randrange(1, 12))) for _ in range(400)]
-    assert bpe.replay_merges(words, ranks) == [alone(w) for w in words]
+    tokens, first = bpe.replay_merges(words, bpe.merges_of(ranks))
+    assert [tokens[a:b].tolist() for a, b in zip(first[:-1], first[1:], strict=True)] == [alone(w) for w in words]
 
 
 def test_pseudonyms_keep_format_and_links(spark, odd_docs, no_docs):
