@@ -134,7 +134,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
         tokens, first = np.zeros(0, np.int32), np.zeros(1, np.int64)
         for batch in batches:
             texts = text_bytes(batch)
-            for part in slices(texts, 1 << 23):
+            for part in slices(texts, 1 << 22):
                 pieces = [find(t.decode()) if t else [] for t in texts[part]]
                 if len(known) > REMEMBERED:
                     known, tokens, first = {}, tokens[:0], first[:1]

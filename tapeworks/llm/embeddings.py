@@ -22,7 +22,7 @@ COSINE = 0.9
 #: Vectors that centres and codebooks are fitted on.
 FIT_VECTORS = 20_000
 #: Vectors of a list, on average, and at most so many lists.
-LIST_SIZE = 400
+LIST_SIZE = 2000
 MOST_LISTS = 4096
 #: Parts that a vector is cut into, and entries in each part's codebook.
 PARTS = 8
@@ -119,6 +119,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
+    kind = np.float32 if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else np.float64
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     fine = F.expr("exists(embedding, x -> x != 0) and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
     usable = vectors.where(fine)
@@ -136,15 +137,15 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         centres, probes = index.value.centres, index.value.probes
         for batch in batches:
             ids, copies = (batch.column(c).to_numpy() for c in ("id", "copies"))
-            x = unit(batch.column("embedding").flatten().to_numpy().reshape(len(ids), -1))
-            near = np.argsort(_apart(x, centres), axis=1)[:, :probes]
+            x = batch.column("embedding").flatten().to_numpy().reshape(len(ids), -1)
+            near = np.argsort(_apart(unit(x), centres), axis=1)[:, :probes]
             which = np.concatenate([np.arange(len(ids)), np.repeat(np.arange(len(ids)), near.shape[1])])
             lists = np.concatenate([near[:, 0], near.ravel()])
             query = np.arange(len(which)) >= len(ids)
             for part in np.array_split(np.arange(len(which)), len(which) // 20_000 + 1):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(lists[part].astype(np.int32)), pa.array(query[part]), pa.array(ids[which[part]]), pa.array(copies[which[part]]),
-                     pa.array([v.tobytes() for v in x[which[part]]], pa.binary())], ["list", "query", "id", "copies", "vector"])
+                     pa.array([v.tobytes() for v in x[which[part]].astype(kind)], pa.binary())], ["list", "query", "id", "copies", "vector"])
 
     placed = classes.mapInArrow(listed, "list int, query boolean, id long, copies long, vector binary").checkpoint()
     sizes = placed.groupBy("list", "query").count()
@@ -159,7 +160,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                 sides = []
                 for name in ("queries", "items"):
                     held = batch.column(name)[row].values
-                    sides.append((held.field("id").to_numpy(), held.field("copies").to_numpy(), np.frombuffer(b"".join(held.field("vector").to_pylist())).reshape(len(held), -1)))
+                    sides.append((held.field("id").to_numpy(), held.field("copies").to_numpy(), unit(np.frombuffer(b"".join(held.field("vector").to_pylist()), kind).astype(float).reshape(len(held), -1))))
                 (ids, _, x), (others, copies, y) = sides
                 q, i = links(x, y, index.value.centres[batch.column("list")[row].as_py()], index.value.books, cosine)
                 other = ids[q] != others[i]
