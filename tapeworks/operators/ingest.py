@@ -16,7 +16,7 @@ from tapeworks.operators.bars import delivery_order, in_session
 # A plain decimal number: optional sign, digits, optional fraction.
 PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 # Payload bar time, day first: dd-MM-yyyy HH:mm:ss.
-PAYLOAD_TIME = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+PAYLOAD_TIME = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
 CASH_EXCHANGE = "NSE"
 FUTURES_EXCHANGE = "NFO"
@@ -115,14 +115,18 @@ def resolve_symbols(bars: DataFrame, instruments: DataFrame, ladder: DataFrame)
     """Map payload tokens to symbols: cash tokens through the universe, futures
     tokens through the day's contract ladder (which also names the series).
 
-    Tokens that match nothing are dropped. Both lookups are dimension tables, joined
+    With ``as_of`` in the ladder, a bar's own day decides. Tokens that match nothing are dropped. Both lookups are dimension tables, joined
     by token; adaptive execution broadcasts them when their measured size is small.
     """
     cash = (bars.where(F.col("exchange") == CASH_EXCHANGE)
             .join(cash_token_map(instruments), "token", "inner")
             .withColumn("fut_series", F.lit(None).cast("string")))
-    fut_map = ladder.where(F.col("token") != 0).select("token", "symbol", "fut_series")
-    fut = bars.where(F.col("exchange") == FUTURES_EXCHANGE).join(fut_map, "token", "inner")
+    day = ["as_of"] if "as_of" in ladder.columns else []
+    fut_map = ladder.where(F.col("token") != 0).select("token", "symbol", "fut_series", *day)
+    fut = bars.where(F.col("exchange") == FUTURES_EXCHANGE)
+    if day:
+        fut = fut.withColumn("as_of", F.to_date("ts"))
+    fut = fut.join(fut_map, ["token", *day], "inner").drop("as_of")
     return cash.unionByName(fut)
 
 

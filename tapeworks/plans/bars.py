@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from tapeworks.operators import archive as arch
 from tapeworks.operators import bars as bar_ops
 from tapeworks.operators import ingest
-from tapeworks.sinks.keyed import insert_ignore_table
+from tapeworks.sinks.keyed import FILE_ROWS, insert_ignore_table
+from tapeworks.session import scratch_path
 from tapeworks.sources import archives, contracts, universe
 from tapeworks.sources.tables import read_table
 
@@ -61,16 +62,26 @@ def payload_as_of(payloads: DataFrame) -> dt.date:
     return row["d"] if row and row["d"] else dt.date.today()
 
 
+def trading_days(bars: DataFrame) -> list[dt.date]:
+    """The days of a pull's futures bars: a handful, at most as many as the calendar has."""
+    days = bars.where(F.col("exchange") == ingest.FUTURES_EXCHANGE).select(F.to_date("ts").alias("d")).distinct()
+    return sorted(r["d"] for r in days.collect())
+
+
 def payload_bars(payloads: DataFrame, instruments: DataFrame, master: DataFrame,
                  as_of: dt.date | str | None = None) -> DataFrame:
     """Valid payload bars with symbol and series, one row per bar key.
 
-    Futures tokens resolve through the contract ladder as of the pull's trading day.
+    A futures token resolves through the contract ladder of its bar's own trading day, so
+    that a pull across an expiry names every series right; ``as_of`` fixes one day for all.
     Rows carry ``market`` and the bar table columns, plus ``received_at``.
     """
-    as_of = as_of or payload_as_of(payloads)
-    ladder = contracts.contract_ladder(instruments, master, as_of)
-    resolved = ingest.resolve_symbols(ingest.normalize_payloads(payloads), instruments, ladder)
+    bars = ingest.normalize_payloads(payloads)
+    if as_of is not None:
+        ladder = contracts.contract_ladder(instruments, master, as_of)
+    else:
+        ladder = contracts.daily_ladders(instruments, master, trading_days(bars))
+    resolved = ingest.resolve_symbols(bars, instruments, ladder)
     cash = ingest.keyed_bar_rows(resolved.where(F.col("exchange") == ingest.CASH_EXCHANGE), "cash")
     fut = ingest.keyed_bar_rows(resolved.where(F.col("exchange") == ingest.FUTURES_EXCHANGE), "futures")
     return _as_bar_rows(cash, "cash").unionByName(_as_bar_rows(fut, "futures"))
@@ -104,16 +115,18 @@ def run_ingest(spark: SparkSession, root: str, warehouse: str, as_of: dt.date |
     Writes ``cash_bars`` and ``futures_bars`` (insert-ignore, partitioned by
     ``trade_date``), ``rejected_payloads``, the wide per-symbol CSV ``archive``
     (appending only days after each symbol's latest archived day) and the
-    ``missing_data`` report for the pull's day (appended: a partial run). Returns row
-    counts per output.
+    ``missing_data`` report for the pull's day. Rejected rows and the report have a folder
+    for each pull, which a rerun replaces. Returns row counts per output.
     """
     from tapeworks.plans import quality
 
     payloads = read_table(spark, root, "bar_payloads")
-    as_of = as_of or payload_as_of(payloads)
     rows = payload_bars(payloads, read_table(spark, root, "instruments"),
                         read_table(spark, root, "contract_master"), as_of)
-    rows = rows.withColumn("trade_date", F.to_date("ts"))
+    as_of = as_of or payload_as_of(payloads)
+    staged = scratch_path(spark, "pull")
+    rows.withColumn("trade_date", F.to_date("ts")).write.parquet(staged)  # parsed and resolved once
+    rows = spark.read.parquet(staged)
     out = {}
     cash = rows.where(F.col("market") == "cash").drop("market", "fut_series", "coi", "oi")
     fut = rows.where(F.col("market") == "futures").drop("market")
@@ -121,13 +134,13 @@ def run_ingest(spark: SparkSession, root: str, warehouse: str, as_of: dt.date |
     out["futures_bars"] = insert_ignore_table(spark, f"{warehouse}/futures_bars", fut, FUTURES_KEYS,
                                               "trade_date")
     rejected = ingest.rejected_payloads(payloads)
-    rejected.write.mode("append").parquet(f"{warehouse}/rejected_payloads")
+    rejected.write.mode("overwrite").parquet(f"{warehouse}/rejected_payloads/pull={as_of}")
     out["archive"] = append_archive(spark, f"{warehouse}/archive", arch.wide_layout(
         cash, fut.select("symbol", "ts", "fut_series", *arch.FUTURES_ARCHIVE, "received_at")))
     report = quality.missing_report(read_table(spark, root, "instruments"),
                                     spark.read.parquet(f"{warehouse}/cash_bars"),
                                     spark.read.parquet(f"{warehouse}/futures_bars"), as_of, as_of)
-    out["missing_data"] = quality.export_report(report, f"{warehouse}/reports/missing_data", full_run=False)
+    out["missing_data"] = quality.export_report(report, f"{warehouse}/reports/missing_data/pull={as_of}")
     return out
 
 
@@ -187,18 +200,24 @@ def bars_insert_ignore(spark: SparkSession, root: str, cutoff=None) -> DataFrame
 
 # ---- backfill --------------------------------------------------------------------------------
 
+def backfill_scope(instruments: DataFrame, cash: DataFrame, futures: DataFrame,
+                   start_date: dt.date | str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The raw bars that a backfill reads: flagged symbols, from ``start_date`` on."""
+    symbols = universe.flagged_universe(instruments).select("symbol")
+    if start_date is not None:
+        lo = F.lit(start_date).cast("date").cast("timestamp_ntz")
+        cash, futures = cash.where(F.col("ts") >= lo), futures.where(F.col("ts") >= lo)
+    return cash.join(symbols, "symbol", "left_semi"), futures.join(symbols, "symbol", "left_semi")
+
+
 def backfill_rows(instruments: DataFrame, cash: DataFrame, futures: DataFrame,
                   start_date: dt.date | str | None = None) -> DataFrame:
     """Clean bar rows of the flagged symbols from ``start_date`` on, one per key.
 
     A symbol's futures load only if it keeps at least one F1 row.
     """
-    symbols = universe.flagged_universe(instruments).select("symbol")
-    if start_date is not None:
-        lo = F.lit(start_date).cast("date").cast("timestamp_ntz")
-        cash, futures = cash.where(F.col("ts") >= lo), futures.where(F.col("ts") >= lo)
-    c = bar_ops.clean_cash_bars(cash.join(symbols, "symbol", "left_semi"))
-    f = bar_ops.clean_futures_bars(futures.join(symbols, "symbol", "left_semi"))
+    cash, futures = backfill_scope(instruments, cash, futures, start_date)
+    c, f = bar_ops.clean_cash_bars(cash), bar_ops.clean_futures_bars(futures)
     with_f1 = f.where(F.col("fut_series") == "F1").select("symbol").distinct()
     f = f.join(with_f1, "symbol", "left_semi")
     return _as_bar_rows(c, "cash").unionByName(_as_bar_rows(f, "futures")).drop("received_at")
@@ -237,8 +256,10 @@ def write_backfill(spark: SparkSession, root: str, warehouse: str,
             spark, f"{warehouse}/futures_bars", rows.where(F.col("market") == "futures").drop("market"),
             FUTURES_KEYS, "trade_date"),
     }
-    quality.validate_bars(spark, root).write.mode("overwrite").parquet(f"{warehouse}/rejected_bars")
-    quality.bar_load_audit(spark, root).withColumn("run_at", F.current_timestamp()).write.mode(
+    cash, futures = backfill_scope(read_table(spark, root, "instruments"), read_table(spark, root, "cash_bars"),
+                                   read_table(spark, root, "futures_bars"), start_date)
+    quality.rejected_rows(cash, futures).write.mode("overwrite").parquet(f"{warehouse}/rejected_bars")
+    quality.audit_rows(cash, futures).withColumn("run_at", F.current_timestamp()).write.mode(
         "append").parquet(f"{warehouse}/load_audit")
     return out
 
@@ -268,13 +289,13 @@ def replicate_bars_range(spark: SparkSession, root: str, start: dt.date | str |
 
 def write_replica(spark: SparkSession, root: str, target: str, start: dt.date | str | None = None,
                   end: dt.date | str | None = None, symbols: list[str] | None = None,
-                  max_rows_per_file: int = 10_000) -> int:
+                  max_rows_per_file: int = FILE_ROWS) -> int:
     """Replicate into ``target`` partitioned by trade date, in files of at most
     ``max_rows_per_file`` rows; keys already there are skipped, so a rerun adds nothing."""
     rows = replicate_bars_range(spark, root, start, end, symbols).withColumn(
         "trade_date", F.to_date("timestamp"))
-    spark.conf.set("spark.sql.files.maxRecordsPerFile", str(max_rows_per_file))
-    return insert_ignore_table(spark, target, rows, ["nse_symbol", "timestamp", "fut_series"], "trade_date")
+    return insert_ignore_table(spark, target, rows, ["nse_symbol", "timestamp", "fut_series"], "trade_date",
+                               max_rows_per_file=max_rows_per_file)
 
 
 # ---- late data -------------------------------------------------------------------------------

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tapeworks.functions.columns import first_per_key
 from tapeworks.operators import eod
 from tapeworks.operators.archive import first_delivery
-from tapeworks.sinks.keyed import insert_ignore_table, upsert_table
+from tapeworks.sinks.keyed import FILE_ROWS, insert_ignore_table, upsert_table
 from tapeworks.sources.tables import read_table
 
 ACTIONS = ("skip", "replace")
@@ -106,22 +106,23 @@ def replicate_tables(spark: SparkSession, root: str, tables: list[str] | None =
 def write_replication(spark: SparkSession, root: str, target: str, tables: list[str] | None = None,
                       start: dt.date | str | None = None, end: dt.date | str | None = None,
                       symbols: list[str] | None = None, action: str = "skip",
-                      max_rows_per_file: int = 10_000) -> dict:
+                      max_rows_per_file: int = FILE_ROWS) -> dict:
     """Copy the chosen tables into ``target/<table>``, partitioned by day.
 
     ``skip`` inserts only keys the target lacks (a rerun adds nothing); ``replace``
     upserts, so the new rows overwrite the target's. Files hold at most
     ``max_rows_per_file`` rows.
     """
-    spark.conf.set("spark.sql.files.maxRecordsPerFile", str(max_rows_per_file))
     out = {}
     for name in tables or list(SPEC):
         spec = SPEC[name]
         rows = replica(source_rows(spark, root, name), spec, start, end, symbols, action)
         path = f"{target}/{name}"
         if action == "skip":
-            out[name] = insert_ignore_table(spark, path, rows, target_keys(spec), "trade_day")
+            out[name] = insert_ignore_table(spark, path, rows, target_keys(spec), "trade_day",
+                         max_rows_per_file=max_rows_per_file)
         else:
-            upsert_table(spark, path, rows, target_keys(spec), "trade_day")
+            upsert_table(spark, path, rows, target_keys(spec), "trade_day",
+                         max_rows_per_file=max_rows_per_file)
             out[name] = None
     return out

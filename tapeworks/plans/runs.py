@@ -35,11 +35,16 @@ LISTED = 3            # the listed symbols, whole history
 class RunScope:
     """What a run covers: a symbol filter and the history and output date bounds."""
 
-    def __init__(self, symbols: DataFrame | None, fetch_date: dt.date | None, insert_date: dt.date | None):
+    def __init__(self, symbols: DataFrame | None, fetch_date: dt.date | None, insert_date: dt.date | None,
+                 cash_only: bool = False):
         self.symbols = symbols
+        self.cash_only = cash_only  # the symbols limit the cash family, futures cover all
         self.fetch_date = fetch_date
         self.insert_date = insert_date
 
+    def without_symbols(self) -> RunScope:
+        return RunScope(None, self.fetch_date, self.insert_date) if self.cash_only else self
+
     def bars(self, df: DataFrame) -> DataFrame:
         """Raw bars inside the scope; the date bound is on ``ts`` so it reaches the scan."""
         if self.fetch_date is not None:
@@ -65,13 +70,13 @@ def resolve_run_scope(instruments: DataFrame, mode: int = ALL_SYMBOLS, symbols:
     if mode == ALL_SYMBOLS:
         return RunScope(None, None, None)
     if mode == UNIVERSE:
-        return RunScope(universe.resolve_scope(instruments, "Default"), None, None)
+        return RunScope(universe.resolve_scope(instruments, "Default"), None, None, cash_only=True)
     if mode == UNIVERSE_INCREMENTAL:
         start = as_date(insert_date)
         if start is None:
             raise ValueError("an incremental run needs insert_date")
         return RunScope(universe.resolve_scope(instruments, "Default"),
-                        start - dt.timedelta(days=history_days), start)
+                        start - dt.timedelta(days=history_days), start, cash_only=True)
     if mode == LISTED:
         if not symbols:
             raise ValueError("a listed-symbols run needs symbols")
@@ -84,11 +89,13 @@ def family_rows(name: str, cash_bars: DataFrame, futures_bars: DataFrame, table:
                 sd_rolling: int = params.DEFAULT_SD_ROLLING) -> DataFrame:
     """One family's rows for a scope.
 
+    A universe scope limits the cash family only: futures features cover all symbols.
     The rolling family reads the whole feature table (it is small: one row per symbol
     and day), so its frames never come up short on an incremental run.
     """
     if name == "cash":
         return cash.cash_summary(scope.bars(cash_bars), span, insert_date=scope.insert_date)
+    scope = scope.without_symbols()
     if name == "futures":
         return futures.futures_summary(scope.bars(futures_bars), span, insert_date=scope.insert_date)
     if name == "rolling":
@@ -177,13 +184,14 @@ def daily_refresh(spark: SparkSession, root: str, span: int = params.DEFAULT_SPA
     """Ingest the landed payloads, then cash and futures features for the new days.
 
     The new bars join the stored ones; features are computed for the days from the
-    pull's first day on, over ``history_days`` of history before it.
+    pull's first day on, over ``history_days`` of history before it: cash features of the
+    flagged universe, futures features of all symbols, as in the scheduled job.
     """
     new = bar_jobs.ingest_bars(spark, root)
     start = bar_jobs.payload_as_of(read_table(spark, root, "bar_payloads"))
     cash_bars = with_new_bars(read_table(spark, root, "cash_bars"), new.where(F.col("market") == "cash"))
     fut_bars = with_new_bars(read_table(spark, root, "futures_bars"), new.where(F.col("market") == "futures"))
-    scope = RunScope(None, start - dt.timedelta(days=history_days), start)
+    scope = resolve_run_scope(read_table(spark, root, "instruments"), UNIVERSE_INCREMENTAL, insert_date=start, history_days=history_days)
     return apply_families(cash_bars, fut_bars, empty_table(spark), scope, ("cash", "futures"), span)
 
 

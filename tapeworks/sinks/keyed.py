@@ -18,6 +18,11 @@ from tapeworks.functions.columns import first_per_key
 from tapeworks.session import scratch_path
 
 
+#: Tasks that write one partition, and most rows of a file.
+WRITERS = 8
+FILE_ROWS = 5_000_000
+
+
 class DuplicateKeyError(ValueError):
     """An upsert batch holds a key more than once."""
 
@@ -108,10 +113,22 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _touched(stored: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
-    """Stored rows of the partitions the batch covers (semi-join on the partition column,
-    which dynamic partition pruning turns into a pruned scan)."""
-    parts = batch.select(partition_col).distinct()
-    return stored.join(parts, partition_col, "left_semi")
+    """Stored rows of the partitions that the batch covers.
+
+    The batch's partition values come to the driver; there are as many as the calendar has
+    days. As literals they prune the stored table's folders however large the batch is.
+    """
+    kind = stored.schema[partition_col].dataType
+    values = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    within = F.col(partition_col).isin(*[F.lit(v).cast(kind) for v in values if v is not None])
+    return stored.where(within | F.col(partition_col).isNull() if None in values else within)
+
+
+def _publish(rows: DataFrame, path: str, keys: list[str], partition_col: str, mode: str, max_rows_per_file: int) -> None:
+    """Write rows to their partitions, each from a few tasks."""
+    spread = rows.repartition(F.col(partition_col), F.pmod(F.xxhash64(*keys), F.lit(WRITERS)))
+    (spread.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", max_rows_per_file).partitionBy(partition_col).parquet(path))
 
 
 def check_unique(batch: DataFrame, keys: list[str]) -> None:
@@ -122,51 +139,58 @@ def check_unique(batch: DataFrame, keys: list[str]) -> None:
 
 
 def insert_ignore_table(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
-                        partition_col: str, order: list[Column] | None = None) -> int:
+                        partition_col: str, order: list[Column] | None = None,
+                        max_rows_per_file: int = FILE_ROWS) -> int:
     """Append the batch's new keys to a stored table; stored rows win.
 
     Returns the number of rows appended. Rerunning the same batch appends nothing,
-    so a job that stops mid-way can simply be rerun. The new rows are staged first,
-    so the append never reads the files it is writing.
+    so a job that stops mid-way can simply be rerun. The batch is computed once and
+    staged, and so are the new rows: the append never reads the files it is writing.
     """
-    if table_exists(spark, path):
-        stored = _touched(read_stored(spark, path), batch, partition_col)
-        new = insert_ignore(stored, batch, keys, order)
-    else:
-        new = insert_ignore(batch.where(F.lit(False)), batch, keys, order)
-    staged = scratch_path(spark, "insert")
-    new.write.mode("overwrite").parquet(staged)
+    landed, staged = scratch_path(spark, "batch"), scratch_path(spark, "insert")
+    batch.write.parquet(landed)
     try:
-        rows = spark.read.parquet(staged)
+        batch = spark.read.schema(batch.schema).parquet(landed)
+        if table_exists(spark, path):
+            stored = _touched(read_stored(spark, path), batch, partition_col)
+        else:
+            stored = batch.where(F.lit(False))
+        insert_ignore(stored, batch, keys, order).write.parquet(staged)
+        rows = spark.read.schema(batch.schema).parquet(staged)
         appended = rows.count()
         if appended:
-            rows.write.mode("append").partitionBy(partition_col).parquet(path)
+            _publish(rows, path, keys, partition_col, "append", max_rows_per_file)
     finally:
+        _remove_own(spark, landed)
         _remove_own(spark, staged)
     return appended
 
 
 def upsert_table(spark: SparkSession, path: str, update: DataFrame, keys: list[str],
-                 partition_col: str) -> None:
+                 partition_col: str, max_rows_per_file: int = FILE_ROWS) -> None:
     """Column-wise upsert of ``update`` into a stored table.
 
     Only the update's columns change, for its keys; other feature families and
-    symbols in the same partitions survive. The merged partitions are staged under
-    the checkpoint folder and then published with dynamic partition overwrite.
+    symbols in the same partitions survive. The update is computed once and staged;
+    the merged partitions are staged under the checkpoint folder and then published
+    with dynamic partition overwrite. An empty update changes nothing, and creates no
+    table that couldn't be read.
     """
-    check_unique(update, keys)
-    if table_exists(spark, path):
-        stored = read_stored(spark, path)
-        merged = merge_columns(_touched(stored, update, partition_col),
-                               update, keys)
-        merged = evolve_schema(merged, stored.schema).select(
-            *stored.columns, *[c for c in merged.columns if c not in stored.columns])
-    else:
-        merged = update
-    staged = scratch_path(spark, "upsert")
-    merged.write.mode("overwrite").parquet(staged)
+    landed, staged = scratch_path(spark, "update"), scratch_path(spark, "upsert")
+    update.write.parquet(landed)
     try:
-        (spark.read.parquet(staged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+        update = spark.read.schema(update.schema).parquet(landed)
+        if update.isEmpty():
+            return
+        check_unique(update, keys)
+        merged = update
+        if table_exists(spark, path):
+            stored = read_stored(spark, path)
+            merged = merge_columns(_touched(stored, update, partition_col), update, keys)
+            merged = evolve_schema(merged, stored.schema).select(
+                *stored.columns, *[c for c in merged.columns if c not in stored.columns])
+        merged.write.parquet(staged)
+        _publish(spark.read.parquet(staged), path, keys, partition_col, "overwrite", max_rows_per_file)
     finally:
+        _remove_own(spark, landed)
         _remove_own(spark, staged)

@@ -1,8 +1,7 @@
 """The derivatives contract master: futures rows, expiry ladders and token lookup.
 
-The master is a dimension of a few thousand contracts. Joins against it go through
-:func:`tapeworks.functions.joins.broadcast_bounded`, which broadcasts only after
-checking its row count.
+The master is a dimension of a few thousand contracts. Of the joins with it, only
+the one with an expiry ladder asks for a broadcast: a ladder has nine rows at most.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tapeworks import params
 from tapeworks.functions.columns import trimmed
-from tapeworks.functions.joins import broadcast_bounded
 
 FUTURES_INSTRUMENTS = ("FUTIDX", "FUTSTK")
 
@@ -65,7 +63,7 @@ def contract_ladder(instruments: DataFrame, master: DataFrame, as_of: dt.date |
     """
     syms = instruments.where(F.col("fut_root") != "0").select(
         "symbol", "fut_root", ladder_index(F.col("symbol")).alias("index"))
-    ladder = broadcast_bounded(expiry_ladder(master, as_of), 1000)
+    ladder = F.broadcast(expiry_ladder(master, as_of))  # three indices, three expiries each
     named = syms.join(ladder, "index", "inner").withColumn(
         "trading_symbol", F.concat(F.col("fut_root"), F.col("suffix")))
     named = named.withColumn(
@@ -79,5 +77,13 @@ def contract_ladder(instruments: DataFrame, master: DataFrame, as_of: dt.date |
                       F.coalesce(F.col("token"), F.lit(0).cast("bigint")).alias("token"))
 
 
+def daily_ladders(instruments: DataFrame, master: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The contract ladders of several days, each row with its day in ``as_of``."""
+    out = contract_ladder(instruments, master, "1900-01-01").where(F.lit(False)).withColumn("as_of", F.lit(None).cast("date"))
+    for day in days:
+        out = out.unionByName(contract_ladder(instruments, master, day).withColumn("as_of", F.lit(day)))
+    return out
+
+
 def trim_symbol(df: DataFrame) -> DataFrame:
     return df.withColumn("symbol", trimmed("symbol"))

@@ -108,18 +108,18 @@ def refresh_batch(spark: SparkSession, payloads: DataFrame, instruments: DataFra
             return
         ingest_batch(spark, payloads, instruments, master, warehouse)
         start = bar_jobs.payload_as_of(payloads)
-        feature_days(spark, warehouse, start, span, history_days)
+        feature_days(spark, warehouse, instruments, start, span, history_days)
     finally:
         payloads.unpersist()
 
 
-def feature_days(spark: SparkSession, warehouse: str, start: dt.date, span: int = params.DEFAULT_SPAN,
+def feature_days(spark: SparkSession, warehouse: str, instruments: DataFrame, start: dt.date, span: int = params.DEFAULT_SPAN,
                  history_days: int = params.HISTORY_DAYS) -> None:
     """Upsert cash and futures features of the days from ``start`` into
     ``warehouse/daily_features``, reading the warehouse's bar tables."""
     if not table_exists(spark, f"{warehouse}/cash_bars"):
         return
-    scope = runs.RunScope(None, start - dt.timedelta(days=history_days), start)
+    scope = runs.resolve_run_scope(instruments, runs.UNIVERSE_INCREMENTAL, insert_date=start, history_days=history_days)
     cash_bars = spark.read.parquet(f"{warehouse}/cash_bars")
     fut_path = f"{warehouse}/futures_bars"
     fut_bars = spark.read.parquet(fut_path) if table_exists(spark, fut_path) else None

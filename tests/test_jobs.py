@@ -16,7 +16,8 @@ from tapeworks.operators import ingest
 from tapeworks.plans import bars, features, quality, replication, runs
 from tapeworks.sinks.first_arrival import apply_first_arrival
 from tapeworks.operators.bars import arrival_order
-from tapeworks.sinks.keyed import insert_ignore_table, read_stored
+from tapeworks.sinks.keyed import insert_ignore_table, read_stored, upsert_table
+from tapeworks.sources import contracts
 
 T0 = dt.datetime(2024, 1, 2, 9, 15)
 
@@ -240,3 +241,34 @@ def test_scope_modes(spark, sf0001):
     assert listed == {one}
     with pytest.raises(ValueError):
         runs.materialize_features(spark, sf0001, runs.UNIVERSE_INCREMENTAL)
+
+
+# ---- keyed tables and scheduled jobs ---------------------------------------------------------------
+
+def test_empty_update_then_a_second_one(spark, scratch):
+    path = os.path.join(scratch, "table")
+    rows = spark.createDataFrame([("A", dt.date(2024, 1, 2), 1.0)], "symbol string, trade_date date, x double")
+    upsert_table(spark, path, rows.limit(0), ["symbol", "trade_date"], "trade_date")
+    upsert_table(spark, path, rows, ["symbol", "trade_date"], "trade_date")
+    upsert_table(spark, path, rows.limit(0), ["symbol", "trade_date"], "trade_date")
+    assert [tuple(r) for r in read_stored(spark, path).select("symbol", "x").collect()] == [("A", 1.0)]
+
+
+def test_daily_job_starts_empty_and_can_be_rerun(spark, scratch, sf0001):
+    wh = os.path.join(scratch, "wh")
+    first = runs.run_daily_refresh(spark, sf0001, wh)
+    assert first["cash_bars"] > 0
+    rejected, report = (spark.read.parquet(f"{wh}/rejected_payloads").count(), spark.read.option("header", True).csv(f"{wh}/reports/missing_data").count())
+    again = runs.run_daily_refresh(spark, sf0001, wh)
+    assert again["cash_bars"] == again["futures_bars"] == 0
+    assert spark.read.parquet(f"{wh}/rejected_payloads").count() == rejected
+    assert spark.read.option("header", True).csv(f"{wh}/reports/missing_data").count() == report
+
+
+def test_contracts_are_named_by_the_bars_own_day(spark, sf0001):
+    inst, master = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("instruments", "contract_master"))
+    expiry = contracts.expiry_ladder(master, "2024-03-01").agg(F.min("expiry")).first()[0]
+    days = [expiry, expiry + dt.timedelta(days=1)]
+    series = {(r["as_of"], r["token"]): r["fut_series"] for r in contracts.daily_ladders(inst, master, days).where("token != 0").collect()}
+    moved = [t for d, t in series if d == days[0] and series[d, t] == "F2"]
+    assert moved and all(series[days[1], t] == "F1" for t in moved)
