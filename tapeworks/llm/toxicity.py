@@ -157,7 +157,7 @@ def _learn(w: dict, sums: dict, common: np.ndarray, inputs: np.ndarray, toxic: n
     w["embed"][used] -= rate * d / np.sqrt(sums["embed"][used] + 1e-8)
 
 
-def worst(w: dict, inputs: np.ndarray, first: np.ndarray, block: int = 8192) -> tuple[np.ndarray, np.ndarray]:
+def worst(w: dict, inputs: np.ndarray, first: np.ndarray, block: int = 2048) -> tuple[np.ndarray, np.ndarray]:
     """All windows' scores, and each text's highest."""
     scores = np.concatenate([forward(w, inputs[:, i:i + block]) for i in range(0, inputs.shape[1], block)])
     return scores, np.maximum.reduceat(scores, first[:-1])
