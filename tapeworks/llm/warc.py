@@ -8,6 +8,7 @@ length and undoes the chunked transfer coding.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -100,7 +101,7 @@ def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
 
 def write(spark: SparkSession, pages: DataFrame, path: str, least_bytes: int = 0) -> None:
-    """Write a record for each page (``page_id``, ``url``, ``html``) to archives in ``path``.
+    """Write a record for each page (``page_id``, ``url``, ``html``) to gzipped archives in ``path``.
 
     Of pages with equal payloads of ``least_bytes`` or more, the one with the largest number
     is a response and the others revisit it. Null payloads count as empty. Rows with a null
@@ -119,7 +120,7 @@ def write(spark: SparkSession, pages: DataFrame, path: str, least_bytes: int = 0
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["value"])
 
     rows = pages.join(spark.read.parquet(again), "page_id", "left").select("page_id", "url", "html", "refers_to")
-    rows.mapInArrow(records, "value binary").select(F.col("value").cast("string")).write.option("lineSep", RECORD_END).option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    rows.mapInArrow(records, "value binary").select(F.col("value").cast("string")).write.option("lineSep", RECORD_END).option("maxRecordsPerFile", FILE_RECORDS).option("compression", "gzip").text(path)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
@@ -134,7 +135,8 @@ def read(spark: SparkSession, path: str) -> DataFrame:
         names = [c.split()[0] for c in _RECORD.split(", ")]
         for batch in batches:
             for archive in batch.column("content"):
-                found = list(parse(archive.as_py()))
+                packed = archive.as_py()
+                found = list(parse(gzip.decompress(packed) if packed[:2] == b"\x1f\x8b" else packed))
                 yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in found], k) for n, k in zip(names, kinds, strict=True)], names)
 
     def payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
