@@ -50,6 +50,18 @@ def wide_layout(cash: DataFrame, futures: DataFrame) -> DataFrame:
     return wide.select(*cols)
 
 
+def series_layout(futures: DataFrame) -> DataFrame:
+    """The first delivery of every futures minute, with the name of its series' archive.
+
+    No session or validity filter, and no series is filled from another: minutes without a
+    cash bar are kept, so the archives restore all that was delivered.
+    """
+    name = F.concat("symbol", F.lit("_"), "fut_series", F.lit(".csv"))
+    return first_delivery(futures, ["symbol", "ts", "fut_series"]).select(
+        name.alias("file_name"), "symbol", "fut_series", F.col("ts").alias("dt"), F.to_date("ts").alias("date"),
+        F.date_format("ts", "HH:mm:ss").alias("time"), *FUTURES_ARCHIVE)
+
+
 def latest_archived_dates(archive: DataFrame, ts: str = "ts") -> DataFrame:
     """Latest archived date per symbol: the point an append resumes from."""
     return archive.groupBy("symbol").agg(F.max(F.to_date(ts)).alias("_latest"))

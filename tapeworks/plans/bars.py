@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 from tapeworks.operators import archive as arch
 from tapeworks.operators import bars as bar_ops
 from tapeworks.operators import ingest
-from tapeworks.sinks.keyed import FILE_ROWS, insert_ignore_table
+from tapeworks.sinks.keyed import FILE_ROWS, insert_ignore_table, table_exists
 from tapeworks.session import scratch_path
-from tapeworks.sources import archives, contracts, universe
+from tapeworks.sources import archives, contracts, schemas, universe
 from tapeworks.sources.tables import read_table
 
 BAR_TABLE_COLUMNS = ["market", "symbol", "ts", "fut_series", "open", "high", "low", "close", "vwap",
@@ -113,9 +113,8 @@ def run_ingest(spark: SparkSession, root: str, warehouse: str, as_of: dt.date |
     under ``warehouse``, for every symbol at once.
 
     Writes ``cash_bars`` and ``futures_bars`` (insert-ignore, partitioned by
-    ``trade_date``), ``rejected_payloads``, the wide per-symbol CSV ``archive``
-    (appending only days after each symbol's latest archived day) and the
-    ``missing_data`` report for the pull's day. Rejected rows and the report have a folder
+    ``trade_date``), ``rejected_payloads``, the wide CSV ``archive`` by symbol
+    and month (made from the stored bars) and the ``missing_data`` report for the pull's day. Rejected rows and the report have a folder
     for each pull, which a rerun replaces. Returns row counts per output.
     """
     from tapeworks.plans import quality
@@ -135,8 +134,7 @@ def run_ingest(spark: SparkSession, root: str, warehouse: str, as_of: dt.date |
                                               "trade_date")
     rejected = ingest.rejected_payloads(payloads)
     rejected.write.mode("overwrite").parquet(f"{warehouse}/rejected_payloads/pull={as_of}")
-    out["archive"] = append_archive(spark, f"{warehouse}/archive", arch.wide_layout(
-        cash, fut.select("symbol", "ts", "fut_series", *arch.FUTURES_ARCHIVE, "received_at")))
+    refresh_archive(spark, warehouse, rows)
     report = quality.missing_report(read_table(spark, root, "instruments"),
                                     spark.read.parquet(f"{warehouse}/cash_bars"),
                                     spark.read.parquet(f"{warehouse}/futures_bars"), as_of, as_of)
@@ -157,11 +155,48 @@ def write_archive(archive: DataFrame, path: str, mode: str = "overwrite") -> Non
      .option("header", True).csv(path))
 
 
+def futures_series_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every futures minute with the per-series archive that it goes to."""
+    return arch.series_layout(read_table(spark, root, "futures_bars"))
+
+
+def write_series_archive(archive: DataFrame, path: str) -> None:
+    """One CSV folder per symbol and series, with header, rows in time order.
+
+    A series with very many rows spreads over several files that follow each other in time.
+    """
+    (archive.repartitionByRange("file_name", "dt").sortWithinPartitions("file_name", "dt").write.mode("overwrite")
+     .partitionBy("file_name").option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
+
+
+def refresh_archive(spark: SparkSession, warehouse: str, pull: DataFrame) -> None:
+    """Write the wide archives of the symbols and months that ``pull`` has rows of.
+
+    They are made from the stored bars, not from the pull, so the archive is the same however
+    bars arrive: cash or futures first, in one file or many. ``pull`` has ``symbol`` and
+    ``trade_date``. A series that a symbol lacks in a month is filled from a nearer one.
+    """
+    days = pull.select(F.trunc("trade_date", "month").alias("first")).distinct().collect()  # as many as the calendar has months
+    if not days or not table_exists(spark, f"{warehouse}/cash_bars"):
+        return
+    within = F.trunc("trade_date", "month").isin(*[r["first"] for r in days])
+    first, after = min(r["first"] for r in days), F.add_months(F.lit(max(r["first"] for r in days)), 1)
+    symbols = pull.select("symbol").distinct()
+
+    def stored(name: str) -> DataFrame:
+        rows = spark.read.schema(schemas.schema_of(name)).parquet(f"{warehouse}/{name}")
+        return rows.where((F.col("trade_date") >= F.lit(first)) & (F.col("trade_date") < after) & within).join(symbols, "symbol", "left_semi")
+
+    cash = stored("cash_bars")
+    futures = stored("futures_bars") if table_exists(spark, f"{warehouse}/futures_bars") else spark.createDataFrame([], schemas.schema_of("futures_bars"))
+    wide = arch.wide_layout(cash, futures).withColumn("month", F.date_format("dt", "yyyy-MM"))
+    (arch.for_archive_write(wide).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("symbol", "month").option("header", True).csv(f"{warehouse}/archive"))
+
+
 def append_archive(spark: SparkSession, path: str, pull: DataFrame) -> int:
     """Append a wide pull to the per-symbol archives at ``path``, days after each
     symbol's latest archived day only; resumes after a stop from that day."""
-    from tapeworks.sinks.keyed import table_exists
-
     if table_exists(spark, path):
         # Files hold every column but the symbol, which names the folder.
         schema = T.StructType([f for f in pull.schema.fields if f.name != "symbol"]
@@ -230,13 +265,14 @@ def backfill_bars(spark: SparkSession, root: str, start_date: dt.date | str | No
 
 
 def backfill_from_archives(spark: SparkSession, root: str, archive_path: str,
-                           start_date: dt.date | str | None = None) -> DataFrame:
+                           start_date: dt.date | str | None = None, series_path: str | None = None) -> DataFrame:
     """As :func:`backfill_bars`, reading the bars from per-symbol CSV archives at
     ``archive_path`` (as :func:`write_archive` writes them) instead of the bar tables.
-    Among repeated keys the row from the older archive file wins."""
+    Futures come from the per-series archives at ``series_path`` if given, which also hold
+    minutes without a cash bar. Among repeated keys the row from the older archive file wins."""
     wide = archives.read_archive(spark, archive_path)
-    return backfill_rows(read_table(spark, root, "instruments"), archives.archive_cash_bars(wide),
-                         archives.archive_futures_bars(wide), start_date)
+    futures = archives.read_series_archive(spark, series_path) if series_path else archives.archive_futures_bars(wide)
+    return backfill_rows(read_table(spark, root, "instruments"), archives.archive_cash_bars(wide), futures, start_date)
 
 
 def write_backfill(spark: SparkSession, root: str, warehouse: str,

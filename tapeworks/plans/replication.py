@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,16 +92,13 @@ def target_keys(spec: TableSpec) -> list[str]:
 def replicate_tables(spark: SparkSession, root: str, tables: list[str] | None = None,
                      start: dt.date | str | None = None, end: dt.date | str | None = None,
                      symbols: list[str] | None = None, action: str = "skip") -> DataFrame:
-    """What a replication run copies: rows per table and day, after de-duplication."""
-    parts = []
-    for name in tables or list(SPEC):
-        rows = replica(source_rows(spark, root, name), SPEC[name], start, end, symbols, action)
-        parts.append(rows.groupBy("trade_day").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-                     .select(F.lit(name).alias("table"), "trade_day", "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The rows that a replication run copies, under ``table`` and in the target's column names.
+
+    Columns that a table lacks are NULL; :func:`write_replication` writes each to its own table.
+    """
+    parts = [replica(source_rows(spark, root, name), SPEC[name], start, end, symbols, action).select(F.lit(name).alias("table"), "*")
+             for name in tables or SPEC]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def write_replication(spark: SparkSession, root: str, target: str, tables: list[str] | None = None,

@@ -21,6 +21,8 @@ from tapeworks.session import scratch_path
 #: Tasks that write one partition, and most rows of a file.
 WRITERS = 8
 FILE_ROWS = 5_000_000
+#: The folder value that stands for no partition; new tables keep their columns there.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class DuplicateKeyError(ValueError):
@@ -112,6 +114,13 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+def _stored_like(spark: SparkSession, path: str, rows: DataFrame, partition_col: str) -> DataFrame:
+    """A stored table whose partition column has the type that it has in ``rows``; Spark guesses
+    that type from folder names, and a table just created has none to guess from."""
+    kind = rows.schema[partition_col].dataType
+    return read_stored(spark, path).withColumn(partition_col, F.col(partition_col).cast(kind))
+
+
 def _touched(stored: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
     """Stored rows of the partitions that the batch covers.
 
@@ -152,7 +161,7 @@ def insert_ignore_table(spark: SparkSession, path: str, batch: DataFrame, keys:
     try:
         batch = spark.read.schema(batch.schema).parquet(landed)
         if table_exists(spark, path):
-            stored = _touched(read_stored(spark, path), batch, partition_col)
+            stored = _touched(_stored_like(spark, path, batch, partition_col), batch, partition_col)
         else:
             stored = batch.where(F.lit(False))
         insert_ignore(stored, batch, keys, order).write.parquet(staged)
@@ -185,7 +194,7 @@ def upsert_table(spark: SparkSession, path: str, update: DataFrame, keys: list[s
         check_unique(update, keys)
         merged = update
         if table_exists(spark, path):
-            stored = read_stored(spark, path)
+            stored = _stored_like(spark, path, update, partition_col)
             merged = merge_columns(_touched(stored, update, partition_col), update, keys)
             merged = evolve_schema(merged, stored.schema).select(
                 *stored.columns, *[c for c in merged.columns if c not in stored.columns])

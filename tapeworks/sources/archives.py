@@ -62,6 +62,20 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_series_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Futures bar rows of the per-series archives at ``path``, one folder per symbol and series.
+
+    ``received_at`` is the file's modification time, as in :func:`read_archive`.
+    """
+    columns = ["symbol", "fut_series", "dt", "date", "time", *FUTURES_VALUE_TYPES]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "file_name"]])
+    raw = spark.read.option("header", True).schema(schema).csv(path)
+    return raw.select(
+        "symbol", F.col("dt").try_cast("timestamp_ntz").alias("ts"), "fut_series",
+        *[F.col(c).try_cast(t).alias(c) for c, t in FUTURES_VALUE_TYPES.items()],
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"))
+
+
 def _since(df: DataFrame, start_date) -> DataFrame:
     if start_date is None:
         return df

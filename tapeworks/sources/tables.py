@@ -14,6 +14,8 @@ TABLES = (
     "delivery_report",
     "futures_eod",
     "participant_positions",
+    "landed_payloads",
+    "report_files",
 )
 
 

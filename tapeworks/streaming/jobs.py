@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapeworks import params
-from tapeworks.operators import archive as arch
 from tapeworks.operators.bars import delivery_order
 from tapeworks.plans import bars as bar_jobs
 from tapeworks.plans import runs
@@ -74,8 +73,7 @@ def ingest_batch(spark: SparkSession, payloads: DataFrame, instruments: DataFram
             "futures_bars": insert_ignore_table(spark, f"{warehouse}/futures_bars", fut, FUTURES_KEYS,
                                                 "trade_date"),
         }
-        out["archive"] = bar_jobs.append_archive(spark, f"{warehouse}/archive", arch.wide_layout(
-            cash, fut.select("symbol", "ts", "fut_series", *arch.FUTURES_ARCHIVE, "received_at")))
+        bar_jobs.refresh_archive(spark, warehouse, rows)
         return out
     finally:
         payloads.unpersist()

@@ -135,8 +135,7 @@ def test_replica_rerun_inserts_nothing(spark, scratch, sf0001):
 
 def test_replication_actions(spark, scratch, sf0001):
     out = replication.write_replication(spark, sf0001, os.path.join(scratch, "second"), ["cash_eod"])
-    assert out["cash_eod"] == replication.replicate_tables(spark, sf0001, ["cash_eod"]).agg(
-        F.sum("rows")).first()[0]
+    assert out["cash_eod"] == replication.replicate_tables(spark, sf0001, ["cash_eod"]).count()
     with pytest.raises(ValueError):
         replication.replicate_tables(spark, sf0001, ["cash_eod"], action="merge")
 
