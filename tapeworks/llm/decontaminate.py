@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.llm.words import NOT_ALPHANUMERIC, Words, slices, split, text_bytes
+from tapeworks.llm.words import NOT_ALPHANUMERIC, Words, mix, slices, split, text_bytes
 
 SIMILARITY = 0.8
 MIN_WORDS = 5
@@ -36,7 +36,7 @@ class Sizes(NamedTuple):
     runs: np.ndarray  # sorted keys of all such runs of the items
     run_items: np.ndarray  # for each, its item's place in ``items``
     run_places: np.ndarray  # and where it starts in the item
-    moves: np.ndarray  # (walk, step, word): 1 if the walk goes on to the next word
+    moves: np.ndarray  # (walk, step): what a word's key is multiplied by; the top bit says if the walk goes on
     taken: np.ndarray  # (walk, step): the positions compared
     rows: np.ndarray  # the items' sampled rows (walk, item)
 
@@ -50,19 +50,28 @@ class Benchmark(NamedTuple):
 
 
 def walk(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int, moves: np.ndarray, taken: np.ndarray) -> np.ndarray:
-    """For each walk and start, a number for the words at the sampled steps (0 after the end)."""
+    """For each walk and start, a number for the words at the sampled steps.
+
+    ``words`` are keys by :func:`_spread`. Whether a walk goes on to the next word is drawn by
+    a hash of the word and the step, so that no table of all words is needed.
+    """
     at = np.repeat(starts[None].astype(np.int64), len(moves), 0)
     ends = np.minimum(ends, starts + length)
     rows = np.zeros(at.shape, np.uint64)
-    which = np.arange(len(moves))[:, None]
+    end = _spread(np.zeros(1, np.int64))[0]
     for step in range(moves.shape[1]):
-        word = np.where(at < ends, words[np.minimum(at, len(words) - 1)], 0)
+        word = np.where(at < ends, words[np.minimum(at, len(words) - 1)], end)
         now = np.flatnonzero(taken[:, step])
-        rows[now] = rows[now] * np.uint64(0x9E3779B97F4A7C15) + word[now].astype(np.uint64) + np.uint64(1)
-        at += moves[which, step, word]
+        rows[now] = rows[now] * np.uint64(0x9E3779B97F4A7C15) + word[now]
+        at += ((word * moves[:, step, None]) >> np.uint64(63)).astype(np.int64)
     return rows
 
 
+def _spread(numbers: np.ndarray) -> np.ndarray:
+    """Word numbers as keys with all bits in use."""
+    return mix(numbers.astype(np.uint64) + np.uint64(1))
+
+
 def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
     """The fewest words changed, added or left out that turn ``item`` into some run of ``text``."""
     places = np.arange(len(text) + 1)
@@ -99,11 +108,11 @@ def prepare(ids: list[int], texts: list[bytes | None], similarity: float = SIMIL
         def walks(n: int, length=length, steps=steps) -> tuple[np.ndarray, np.ndarray]:
             taken = np.zeros((n, steps), bool)
             np.put_along_axis(taken, np.argsort(draw.random((n, steps)), 1)[:, :SAMPLED], True, 1)
-            return draw.integers(0, 2, (n, steps, len(known) + 1), np.int8), taken
+            return draw.integers(0, 2**64, (n, steps), np.uint64) | np.uint64(1), taken
 
         def rows(texts: list[np.ndarray], moves: np.ndarray, taken: np.ndarray, length=length) -> np.ndarray:
             ends = np.cumsum([len(t) for t in texts])
-            return walk(np.concatenate(texts), ends - [len(t) for t in texts], ends, length, moves, taken)
+            return walk(_spread(np.concatenate(texts)), ends - [len(t) for t in texts], ends, length, moves, taken)
 
         trial = walks(64)
         tried = [items[i] for i in draw.choice(some, 64)]
@@ -147,6 +156,7 @@ def search(texts: list[bytes | None], benchmark: Benchmark) -> list[tuple[int, i
     if not len(words.keys) or not benchmark.sizes:
         return []
     numbers = _numbers(words, benchmark.known)
+    keys_of_words = _spread(numbers)
     text = np.repeat(np.arange(len(texts)), np.diff(words.first))
     best: dict[tuple[int, int], int] = {}
     runs = {run: _run_keys(numbers, run) for run in {s.run for s in benchmark.sizes}}
@@ -162,7 +172,7 @@ def search(texts: list[bytes | None], benchmark: Benchmark) -> list[tuple[int, i
         pairs = np.unique(np.stack([s.run_items[seen], starts], 1), axis=0)
         tried = []
         for block in np.array_split(pairs, len(pairs) // 20_000 + 1):
-            rows = walk(numbers, block[:, 1], words.first[text[block[:, 1]] + 1], s.length, s.moves, s.taken)
+            rows = walk(keys_of_words, block[:, 1], words.first[text[block[:, 1]] + 1], s.length, s.moves, s.taken)
             tried += block[(rows == s.rows[:, block[:, 0]]).any(0)].tolist()
         done = {}
         for place, start in tried:
