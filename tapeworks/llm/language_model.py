@@ -1,80 +1,67 @@
 """Texts scored by a weighted backoff automaton over the words of the corpus.
 
-Smoothed n-grams of words make up the automaton. Its states are contexts: the last words
-read. A state has arcs for the words seen after it; for any other word a failure arc leads, at
-a cost, to the next shorter context. A text is read once from left to right; the state is
-carried along and the costs add up.
-
-Frequent words have arcs of their own. All other words share one, and within it each has its
-own share by its count; a word that the corpus lacks has what is taken off these counts.
+The automaton's states are contexts: the last words read, up to two. A state has an arc for
+every word that the corpus has after it; for any other word a failure arc leads, at a cost, to
+the next shorter context. An arc's weight is ``(n + strength * shorter) / (of + strength)``,
+the failure arc's ``strength / (of + strength)``: ``n`` counts the word after the context,
+``of`` the context, and ``shorter`` is the word's weight after the next shorter context. The
+probabilities of all words after a context add up to 1.
+
+The automaton has every n-gram of the corpus, so no machine holds it. Its counts are dealt out
+by n-gram, and texts are read in blocks: a block asks for the counts of its n-grams, each once,
+and tells how often it adds to them. The answers come back to the block, which reads its texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.llm.words import slices, split, text_bytes
-from tapeworks.session import checkpoint_root
+from tapeworks.llm.words import mix, slices, split, text_bytes
 
-#: Taken off the count of a word in the shared arc, for words not seen yet.
-DISCOUNT = 0.6
 #: Words of the longest n-grams.
 ORDER = 3
-#: A word has arcs of its own if it makes up at least this share of the training words. There
-#: can't be more than 10,000 of them, so that a word number fits ``BITS``.
-ARC_SHARE = 1e-4
-BITS = 14
-#: An n-gram gets an arc, and a word's count is known where the texts are, if it makes up at
-#: least this share of the training words. There can't be more than a million of either, which
-#: bounds what every task holds, for any corpus. All others count too, by other ways.
-LEAST_SHARE = 1e-6
-#: The end of a text, as a word.
+#: How many occurrences of a context of one word, and of two, the next shorter one counts for.
+STRENGTHS = (1000.0, 4.0)
+#: The end of a text, and what stands before it, as words.
 END_WORD = np.int64(-1)
-#: The number that words without arcs of their own share; 0 is what stands before a text.
-OTHER = 1
-#: Words in a row that are read by one lane; many lanes are read side by side.
-LANE = 256
-#: Different words or n-grams that a task counts before it hands them on.
+START_WORD = np.uint64(1)
+#: Bytes of text in a block, and for each part that the n-grams are dealt to.
+BLOCK = 1 << 23
+#: Different words that a task counts before it hands them on.
 COUNTED = 8_000_000
 
-
-class Automaton(NamedTuple):
-    """States by number, shorter contexts first; state 0 is the empty context."""
-
-    contexts: np.ndarray  # sorted: length << 56 | word numbers
-    failure_costs: np.ndarray  # log10 of what is left for words without an arc
-    arcs: np.ndarray  # sorted: state << BITS | word number
-    costs: np.ndarray  # log10 probability
-    targets: np.ndarray
-    failures: np.ndarray
+#: A block's message to a part: keys and counts of n-grams. Its texts travel as a message without keys.
+MESSAGE = pa.schema([("place", pa.int64()), ("block", pa.int64()), ("part", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()), ("texts", pa.binary())])
+MESSAGE_DDL = "place long, block long, part long, keys binary, counts binary, texts binary"
+SCORES_DDL = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 def tokens_of(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """The keys of all words with an end after each text, and where each text starts."""
-    words = split(texts)
-    return np.insert(words.keys.view(np.int64), words.first[1:], END_WORD), words.first + np.arange(len(words.first))
-
-
-def numbered(tokens: np.ndarray, first: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers in one row with ``ORDER`` zeros before each text, and where each text starts."""
-    before = np.repeat(np.arange(1, len(first)), np.diff(first)) * ORDER
-    row = np.zeros(len(tokens) + len(first) * ORDER, np.int64)
-    row[np.arange(len(tokens)) + before] = np.where((place := _places(own, tokens)) < 0, OTHER, place + OTHER + 1)
-    return row, first + np.arange(1, len(first) + 1) * ORDER
+    tokens, sizes = [], [[0]]
+    for part in slices(texts):
+        words = split(texts[part])
+        tokens.append(np.insert(words.keys.view(np.int64), words.first[1:], END_WORD))
+        sizes.append(np.diff(words.first) + 1)
+    return np.concatenate(tokens), np.cumsum(np.concatenate(sizes))
 
 
-def endings(row: np.ndarray, at: np.ndarray | slice, length: int) -> np.ndarray:
-    """The ``length`` words before each place of ``row``, as numbers."""
-    out = np.zeros(len(row) + 1, np.int64)
-    for back in range(length, 0, -1):
-        out[length:] = out[length:] << BITS | row[length - back:len(row) - back + 1]
-    return out[at]
+def grams_of(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A row for each length up to ``ORDER``: the key of the n-gram that ends at each word."""
+    out = [tokens.view(np.uint64)]
+    before = out[0]
+    for length in range(2, ORDER + 1):
+        before = np.concatenate([[START_WORD], before[:-1]])
+        before[first[:-1]] = START_WORD
+        out.append(mix(out[-1] * np.uint64(0x9E3779B97F4A7C15) + mix(before + np.uint64(length))))
+    return np.stack(out)
 
 
 def add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -86,22 +73,15 @@ def add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
 
 
-def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted key is among sorted ``keys``, or -1."""
-    place = np.searchsorted(keys, wanted)
-    inside = np.minimum(place, len(keys) - 1)
-    return np.where(keys[inside] == wanted, inside, -1) if len(keys) else np.full(len(wanted), -1)
-
-
-def _count(texts: DataFrame, keys_of: Callable[[list[bytes | None]], np.ndarray]) -> DataFrame:
-    """``key`` and ``n``: how often each key occurs, added up in every task first."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """``key`` and ``n`` of all words, and of one end for each text."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
             rows = text_bytes(batch)
             for part in slices(rows, 1 << 22):
-                held.append(np.unique(keys_of(rows[part]), return_counts=True))
+                held.append(np.unique(tokens_of(rows[part])[0], return_counts=True))
                 if sum(len(keys) for keys, _ in held) > COUNTED:
                     held = [add_up(*zip(*held, strict=True))]
                     if len(held[0][0]) > COUNTED // 2:
@@ -112,174 +92,120 @@ def _count(texts: DataFrame, keys_of: Callable[[list[bytes | None]], np.ndarray]
     return texts.select("text").mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``key`` and ``n`` of all words, and of one end for each text."""
-    return _count(texts, lambda rows: tokens_of(rows)[0])
-
-
-def count_runs(texts: DataFrame, own: np.ndarray) -> DataFrame:
-    """``key`` and ``n`` of all runs of ``ORDER`` words; those not in ``own`` count as one."""
-    sent = texts.sparkSession.sparkContext.broadcast(own)
+def pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers so that small ones compress well: all first bytes, then all second ones, and so on."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    def runs(rows: list[bytes | None]) -> np.ndarray:
-        row, _ = numbered(*tokens_of(rows), sent.value)
-        return endings(row, slice(1, None), ORDER)[row > 0]
 
-    return _count(texts, runs)
+def unpack(packed: bytes) -> np.ndarray:
+    """The numbers given to :func:`pack`, as unsigned ones."""
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def smooth(grams: DataFrame, size: int, least_share: float = LEAST_SHARE) -> Automaton:
-    """The automaton for counted runs of ``ORDER`` words, numbered below ``size``.
+def ask(rows: list[tuple], parts: int, seed: tuple) -> pa.RecordBatch:
+    """A block's messages: to each part that counts some of its n-grams, and one with the block's texts.
 
-    The corpus's n-grams stay distributed: only those with at least ``least_share`` of all
-    counts come to the driver, with the totals of their contexts. The probabilities of each
-    state add up to 1; those of n-grams that are left out go to its failure arc.
+    ``rows`` are (id, text, learned, scored). The block's number comes from its n-grams, so that
+    a task that runs again and gets other texts can't mix its messages with those of the first.
     """
-    levels = []
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    for length in range(ORDER, 0, -1):
-        grams = grams.groupBy(F.col("key").bitwiseAND(F.lit((1 << BITS * length) - 1)).alias("key")).agg(F.sum("n").alias("n"))
-        contexts = grams.groupBy(F.shiftright("key", BITS).alias("context")).agg((F.sum("n") + F.count("*")).alias("of"))
-        common = grams.where(F.col("n") >= least_share * total).withColumn("context", F.shiftright("key", BITS))
-        rows = common.join(contexts, "context").select("key", "n", "of").toArrow().sort_by("key")
-        levels.insert(0, [rows.column(c).to_numpy() for c in ("key", "n", "of")])
-    return assemble(levels, size)
-
-
-def assemble(levels: list[list[np.ndarray]], size: int) -> Automaton:
-    """The automaton for n-grams by length: sorted keys, counts, and their contexts' totals."""
-    contexts, lefts = [np.zeros(1, np.int64)], []
-    for length, (keys, n, of) in enumerate(levels):
-        own, first = np.unique(keys >> BITS, return_index=True)
-        left = 1 - np.add.reduceat(n / of, first) if len(keys) else np.ones(int(length == 0))
-        lefts.append(np.maximum(left, 1e-12))
-        if length:
-            contexts.append(own | length << 56)
-    contexts, left = np.concatenate(contexts), np.concatenate(lefts)
-
-    def state(keys: np.ndarray, length: int) -> np.ndarray:
-        """The state for the longest context that each run of words ends with."""
-        return longest(contexts, keys, length)
-
-    failures = np.zeros(len(contexts), np.int64)
-    arcs, costs, targets = [], [], []
-    below = (np.arange(size), np.full(size, left[0] / size))
-    for length, (keys, n, of) in enumerate(levels):
-        if length == 0:  # every word has an arc from the empty context
-            chance = below[1].copy()
-            chance[keys] += n / of
-            keys, from_state = below[0], np.zeros(size, np.int64)
-        else:
-            from_state = np.searchsorted(contexts, keys >> BITS | length << 56)
-            shorter = np.searchsorted(below[0], keys & (1 << BITS * length) - 1)
-            chance = n / of + left[from_state] * below[1][shorter]
-            failures[from_state] = state(keys >> BITS, length - 1)
-        arcs.append(from_state << BITS | keys & (1 << BITS) - 1)
-        costs.append(np.log10(chance))
-        targets.append(state(keys, min(length + 1, ORDER - 1)))
-        below = (keys, chance)
-    arcs = np.concatenate(arcs)
-    order = np.argsort(arcs)
-    return Automaton(contexts, np.log10(left), arcs[order], np.concatenate(costs)[order], np.concatenate(targets)[order], failures)
-
-
-def longest(contexts: np.ndarray, keys: np.ndarray, length: int) -> np.ndarray:
-    """The state of the longest known context, up to ``length`` words, that each run ends with."""
-    out = np.zeros(len(keys), np.int64)
-    for n in range(1, length + 1):
-        wanted = keys & (1 << BITS * n) - 1 | n << 56
-        place = np.minimum(np.searchsorted(contexts, wanted), len(contexts) - 1)
-        out = np.where(contexts[place] == wanted, place, out)
-    return out
-
-
-def read(row: np.ndarray, starts: np.ndarray, a: Automaton) -> np.ndarray:
-    """The log10 probability of each text's word numbers.
-
-    Texts are read side by side. A long one is cut into lanes; each starts in the state that
-    the words before it lead to, so that the sum is that of one walk through the whole text.
+    ids, texts, learned, scored = map(list, zip(*rows, strict=True))
+    held = pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(texts, pa.binary()), pa.array(scored)], ["doc_id", "text", "scored"])
+    with pa.ipc.new_stream(sink := pa.BufferOutputStream(), held.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(held)
+    tokens, first = tokens_of(texts)
+    grams = grams_of(tokens, first)
+    keys, _ = np.unique(grams, return_counts=True)  # without counts it hashes, which is ten times slower here
+    own, n = np.unique(grams[:, np.repeat(learned, np.diff(first))], return_counts=True)
+    counts = np.zeros(len(keys), np.uint64)
+    counts[np.searchsorted(keys, own)] = n
+    block = int.from_bytes(hashlib.blake2b(repr((seed, ids)).encode() + keys.tobytes(), digest_size=8).digest(), "little", signed=True)
+    width = 2**64 // parts + 1
+    ends = [0, *np.searchsorted(keys, np.array([i * width for i in range(1, parts)], np.uint64)).tolist(), len(keys)]
+    sent = [(i, block, i, pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(counts[a:b]), None)
+            for i, (a, b) in enumerate(zip(ends, ends[1:], strict=False)) if b > a]
+    return batch_of([*sent, (block % parts, block, len(sent), None, None, sink.getvalue().to_pybytes())])
+
+
+def batch_of(messages: list[tuple]) -> pa.RecordBatch:
+    """Messages as a batch."""
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*messages, strict=True), MESSAGE, strict=True)], schema=MESSAGE)
+
+
+def answer(messages: pa.Table) -> pa.Table:
+    """All messages to one part, with the corpus's counts in place of each block's keys and own counts."""
+    rows = list(zip(*(messages.column(c).to_pylist() for c in MESSAGE.names), strict=True))
+    asked = [r for r in rows if r[3] is not None]
+    if asked:
+        keys = [np.cumsum(unpack(r[3]), dtype=np.uint64) for r in asked]
+        _, same = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.bincount(same, np.concatenate([unpack(r[4]) for r in asked])).astype(np.uint64)[same]
+        ends = np.cumsum([0, *map(len, keys)])
+        asked = [(*r[:3], None, pack(counts[a:b]), None) for r, a, b in zip(asked, ends, ends[1:], strict=False)]
+    return pa.Table.from_batches([batch_of(asked + [r for r in rows if r[5] is not None])])
+
+
+def read(counts: np.ndarray, first: np.ndarray, tokens: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's probability alone, and after the words before it.
+
+    ``counts`` has the corpus's count of the n-gram of each length that ends at each word. A
+    context occurs as often as the n-gram that it is; before a text's first word, once a text.
     """
-    lengths = np.diff(starts) - ORDER
-    counts = -(-lengths // LANE)
-    text = np.repeat(np.arange(len(lengths)), counts)
-    at = starts[text] + (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)) * LANE
-    sizes = np.minimum(LANE, starts[text] + lengths[text] - at)
-    order = np.argsort(-sizes, kind="stable")  # lanes that end early are last
-    at, sizes, text = at[order], sizes[order], text[order]
-    state = longest(a.contexts, endings(row, at, ORDER - 1), ORDER - 1)
-    costs = np.zeros(len(at))
-    reading = np.searchsorted(-sizes, -np.arange(LANE), "left")
-    for step in range(int(sizes.max(initial=0))):
-        n = reading[step]
-        word = row[at[:n] + step]
-        wanted = state[:n] << BITS | word
-        place = np.searchsorted(a.arcs, wanted)
-        place[place == len(a.arcs)] = 0
-        failed = np.flatnonzero(a.arcs[place] != wanted)
-        cost = np.zeros(n)
-        while len(failed):
-            cost[failed] += a.failure_costs[state[failed]]
-            state[failed] = a.failures[state[failed]]
-            wanted = state[failed] << BITS | word[failed]
-            place[failed] = np.minimum(np.searchsorted(a.arcs, wanted), len(a.arcs) - 1)
-            failed = failed[a.arcs[place[failed]] != wanted]
-        costs[:n] += cost + a.costs[place]
-        state[:n] = a.targets[place]
-    return np.bincount(text, costs, len(lengths))
-
-
-def score(docs: DataFrame, training: DataFrame) -> DataFrame:
+    alone = chance = (counts[0] + 0.5) / (tokens + 0.5 * (distinct + 1))
+    starts, ends = first[:-1], first[1:] - 1
+    for length, strength in enumerate(STRENGTHS, 1):
+        of = np.concatenate([[0], counts[length - 1][:-1]])
+        of[starts] = counts[0][ends]
+        chance = (counts[length] + strength * chance) / (of + strength)
+    return alone, chance
+
+
+def score(docs: DataFrame, training: DataFrame | Column) -> DataFrame:
     """Every document's log10 probability by the automaton, and by single words.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (of these, in
     ``training``), ``train_tokens``, ``base_score`` (words and end alone, each count raised by
     a half) and ``score``. ``docs`` and ``training`` need ``doc_id`` and ``text``; their other
-    columns are ignored, and repeated rows count and are scored each. A null, empty or blank
-    text is one end. Without training texts every word is as likely as any other.
-
-    Frequent words are looked up where the texts are. The rest are too many to send to every
-    task: they are joined with the corpus's word counts and added up for each document.
+    columns are ignored, and repeated rows count and are scored each. ``training`` may also be
+    a condition on ``docs``; then each text is read only once. A null, empty or blank text is
+    one end. Without training texts every word is as likely as any other.
     """
-    checkpoint_root(docs.sparkSession)
-    words = count_words(training).checkpoint()
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.where(F.col("n") >= LEAST_SHARE * tokens).where(F.col("n") > 1).toArrow().sort_by("key")
-    common = [common.column(c).to_numpy() for c in ("key", "n")]
-    own = common[0][common[1] >= max(2, ARC_SHARE * tokens)]
-    automaton = smooth(count_runs(training, own).checkpoint(), len(own) + OTHER + 1)
-    sent = docs.sparkSession.sparkContext.broadcast((automaton, own, *common))
-    shared = tokens - int(common[1][common[1] >= max(2, ARC_SHARE * tokens)].sum()) + 1  # words in the shared arc
-    unseen = (DISCOUNT * (distinct - len(own)) + 1) / shared
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, own, keys, times = sent.value
-        times = np.append(times, 0)  # for place -1
+    columns = [F.col("doc_id").cast("long").alias("doc_id"), "text"]
+    if isinstance(training, Column):
+        rows = docs.select(*columns, F.coalesce(training, F.lit(False)).alias("learned"), F.lit(True).alias("scored"))
+    else:
+        rows = docs.select(*columns, F.lit(False).alias("learned"), F.lit(True).alias("scored")).unionAll(
+            training.select(*columns, F.lit(True), F.lit(False)))
+    tokens, distinct = count_words(rows.where("learned")).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, blocks = [], 0, 0
+        task = TaskContext.get().partitionId()
         for batch in batches:
-            rows = text_bytes(batch)
-            for part in slices(rows, 1 << 22):
-                found, first = tokens_of(rows[part])
-                n = times[_places(keys, found)]
-                rare = n == 0
-                row, starts = numbered(found, first, own)
-                alone = row[row > 0] > OTHER
-                sums = lambda x, first=first: np.add.reduceat(x, first[:-1])
-                share = np.where(rare | alone, 1, np.maximum(n, 1) - DISCOUNT) / np.where(rare | alone, 1, shared)
-                ends = np.concatenate([[0], np.cumsum(rare)])[first].astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id")[part], pa.array(np.diff(first)), pa.array(sums((~rare).astype(np.int64))),
-                    pa.array(sums(np.where(rare, 0, np.log10(n + 0.5)))), pa.array(read(row, starts, automaton) + sums(np.log10(share))),
-                    pa.ListArray.from_arrays(ends, found[rare])], ["doc_id", "n_tokens", "n_common", "common_base", "common_score", "rare"])
-
-    schema = "doc_id long, n_tokens long, n_common long, common_base double, common_score double, rare array<long>"
-    rows = docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(scored, schema).checkpoint()
-    rows = rows.withColumn("row", F.monotonically_increasing_id())
-    n = F.coalesce("n", F.lit(0))
-    share = F.when(n > 0, (n - DISCOUNT) / shared).otherwise(unseen)
-    rare = rows.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row").agg(
-        F.count("n").alias("n_rare"), F.sum(F.log10(n + 0.5)).alias("rare_base"), F.sum(F.log10(share)).alias("rare_score"))
-    each = F.log10(F.lit(tokens + 0.5 * (distinct + 1)))
-    plus = lambda column: F.coalesce(column, F.lit(0))
-    return rows.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_common") + plus("n_rare")).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("common_base") + plus("rare_base") - F.col("n_tokens") * each).alias("base_score"),
-        (F.col("common_score") + plus("rare_score")).alias("score"))
+            ids, learned, scored = (batch.column(c).to_pylist() for c in ("doc_id", "learned", "scored"))
+            for row in zip(ids, text_bytes(batch), learned, scored, strict=True):
+                if held and size + len(row[1] or b"") >= BLOCK:
+                    yield ask(held, parts, (task, blocks))
+                    held, size, blocks = [], 0, blocks + 1
+                held.append(row)
+                size += len(row[1] or b"") + 1
+        if held:
+            yield ask(held, parts, (task, blocks))
+
+    def answered(messages: pa.Table) -> pa.Table:
+        rows = sorted(zip(*(messages.column(c).to_pylist() for c in ("part", "counts", "texts")), strict=True), key=lambda r: (r[2] is not None, r[0]))
+        sent, _, texts = rows.pop()
+        if texts is None or len(rows) != sent:
+            raise RuntimeError("a block's messages are incomplete: its texts changed while they were read")
+        held = pa.ipc.open_stream(texts).read_next_batch()
+        found, first = tokens_of(text_bytes(held))
+        _, place = np.unique(grams_of(found, first), return_inverse=True)
+        counts = np.concatenate([unpack(r[1]) for r in rows]).astype(np.int64)[place.reshape(ORDER, -1)]
+        alone, chance = read(counts, first, tokens, distinct)
+        sums = lambda x: np.add.reduceat(x, first[:-1])
+        out = [held.column("doc_id"), np.diff(first), sums((counts[0] > 0).astype(np.int64)), sums(np.log10(alone)), sums(np.log10(chance))]
+        return pa.Table.from_arrays([pa.array(x) for x in out], ["doc_id", "n_tokens", "n_known", "base_score", "score"]).filter(held.column("scored"))
+
+    messages = rows.mapInArrow(asked, MESSAGE_DDL).groupBy("place").applyInArrow(answer, MESSAGE_DDL)
+    return messages.groupBy("block").applyInArrow(answered, SCORES_DDL).select(
+        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

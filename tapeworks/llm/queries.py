@@ -97,7 +97,7 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's log-probability, learned from those outside the held-out fold."""
     docs = read_table(spark, root, "documents")
     held_out = toxicity.fold("doc_id", 5) == 1
-    return language_model.score(docs, docs.where(~held_out)).select(
+    return language_model.score(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

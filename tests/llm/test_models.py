@@ -88,27 +88,37 @@ def test_language_model_counts_and_law(spark, odd_docs, no_docs):
     assert language_model.score(no_docs, docs).count() == 0
 
 
-def test_states_have_probability_one_and_lanes_change_nothing(monkeypatch):
-    draw = np.random.default_rng(0)
-    row, starts = language_model.numbered(draw.integers(5, 9, 3000), np.array([0, 1000, 3000]), np.arange(5, 9))
-    runs, n = np.unique(language_model.endings(row, slice(1, None), language_model.ORDER)[row > 0], return_counts=True)
-    levels = []
-    for length in range(1, language_model.ORDER + 1):
-        keys, place = np.unique(runs & (1 << language_model.BITS * length) - 1, return_inverse=True)
-        times = np.bincount(place, n)
-        _, context = np.unique(keys >> language_model.BITS, return_inverse=True)
-        levels.append([x[times >= 3] for x in (keys, times, (np.bincount(context, times) + np.bincount(context))[context])])
-    a = language_model.assemble(levels, 6)
-    for state in range(len(a.contexts)):
-        total, left, at, seen = 0.0, 1.0, state, set()
-        while True:
-            arcs = np.flatnonzero(a.arcs >> language_model.BITS == at)
-            total += sum(left * 10 ** a.costs[i] for i in arcs if int(a.arcs[i] & 0x3FFF) not in seen)
-            seen |= {int(a.arcs[i] & 0x3FFF) for i in arcs}
-            if at == 0:
-                break
-            left, at = left * 10 ** a.failure_costs[at], a.failures[at]
-        assert total <= 1.001
-    whole = language_model.read(row, starts, a)
-    monkeypatch.setattr(language_model, "LANE", 7)
-    assert np.allclose(language_model.read(row, starts, a), whole)
+def test_every_phrase_of_the_corpus_counts(spark):
+    # Invented texts; the phrases in the middle are rare in a corpus of 1.6 million words.
+    common = [(i, "a b c d " * 2000) for i in range(200)]
+    rare = [(1000 + i, f"left{i} middle{i} right{i}") for i in range(50)]
+    training = spark.createDataFrame(common + rare, "doc_id long, text string")
+    docs = spark.createDataFrame([(i, f"left{i} middle{i} right{j}") for i in range(50) for j in (i, (i + 1) % 50)], "doc_id long, text string")
+    scores = {}
+    for r in language_model.score(docs, training).collect():
+        scores.setdefault(r["doc_id"], []).append(r["score"])
+    assert all(max(s) - min(s) > 3 for s in scores.values())
+
+
+def test_states_have_probability_one_and_blocks_change_nothing(spark, monkeypatch):
+    draw = random.Random(0)
+    rows = [(i, " ".join(draw.choices("abcd", k=draw.randrange(9)))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    grams = Counter(tuple(t[i - n:i]) for _, text in rows for t in [["^", "^", *text.split(), "$"]] for i in range(3, len(t) + 1) for n in (1, 2, 3))
+    before = Counter(tuple(t[i - n:i]) for _, text in rows for t in [["^", "^", *text.split()]] for i in range(2, len(t) + 1) for n in (1, 2))
+    tokens = sum(n for g, n in grams.items() if len(g) == 1)
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (grams[gram] + 0.5) / (tokens + 0.5 * 6)
+        k = language_model.STRENGTHS[len(gram) - 2]
+        return (grams[gram] + k * chance(gram[1:])) / (before[gram[:-1]] + k)
+
+    for context in [(), *before, ("e",), ("e", "a")]:
+        assert math.isclose(sum(chance((*context, w)) for w in "abcd$?"), 1)
+    want = {i: sum(math.log10(chance(tuple(t[j - 2:j + 1]))) for j in range(2, len(t))) for i, text in rows for t in [["^", "^", *text.split(), "$"]]}
+    for size in (language_model.BLOCK, 100):
+        monkeypatch.setattr(language_model, "BLOCK", size)
+        for training in (docs, docs["doc_id"] >= 0):
+            got = {r["doc_id"]: r["score"] for r in language_model.score(docs, training).collect()}
+            assert got.keys() == want.keys() and all(math.isclose(got[i], want[i], rel_tol=1e-9) for i in want)
