@@ -80,7 +80,8 @@ def vector_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def resharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents moved from six uneven shards, by source, to eight of nearly equal size.
 
-    Returns each document's new shard and its place in it, as read back from the new files.
+    Returns each document's new shard and its place in it, as read back from the new files, or
+    from the old ones where a shard stays as it is.
     """
     docs = read_table(spark, root, "documents").select(
         "doc_id", "text", (F.crc32(F.coalesce("source", F.lit("")).cast("binary")) % 6).cast("int").alias("shard"))

@@ -97,13 +97,13 @@ def reshard(docs: DataFrame, shards: int, blocks: int = BLOCKS) -> DataFrame:
 
 
 def rewrite(spark: SparkSession, resharded: DataFrame, path: str) -> DataFrame:
-    """Write the new shards whose documents change to ``path``, one folder each, and read them.
+    """Write the new shards whose documents change to ``path``, one folder each; return all documents.
 
     ``resharded`` comes from :func:`reshard`. A shard that neither gets nor gives documents
-    can stay where it is and isn't written.
+    stays where it is: it isn't written, and its documents are read from there.
     """
     moved = resharded.where("shard != new_shard").select("shard", "new_shard").distinct().collect()
-    changed = sorted({s for r in moved for s in r})
-    rows = resharded.where(F.col("new_shard").isin(changed)).withColumn("old_shard", F.col("shard")).drop("shard")
-    rows.withColumnRenamed("new_shard", "shard").write.partitionBy("shard").parquet(path)
-    return spark.read.parquet(path)
+    changed = F.col("shard").isin(sorted({s for r in moved for s in r}))
+    rows = resharded.withColumn("old_shard", F.col("shard")).drop("shard").withColumnRenamed("new_shard", "shard")
+    rows.where(changed).write.partitionBy("shard").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).unionByName(rows.where(~changed))

@@ -41,6 +41,20 @@ def test_new_shards_are_even_and_little_moves(spark, tmp_path):
     assert moved <= np.maximum(old - sizes.mean(), 0).sum() + 0.02 * sizes.sum()
 
 
+def test_shards_that_stay_are_returned(spark, no_docs, tmp_path):
+    rows = [(i, "x" * 50, i % 2) for i in range(400)]
+    even = spark.createDataFrame(rows, "doc_id long, text string, shard int")
+    one_block = sharding.reshard(even, 2, blocks=1)  # nothing can move
+    got = sharding.rewrite(spark, one_block, str(tmp_path / "even")).select("doc_id", "text", "shard").collect()
+    assert sorted(map(tuple, got)) == rows
+    uneven = spark.createDataFrame([*rows, *((i, "x" * 50, 2) for i in range(400, 500)), *((i, "x" * 50, 3) for i in range(500, 800))],
+                                   "doc_id long, text string, shard int").selectExpr("*", "if(doc_id >= 400, 2, shard) new_shard", "0 block")
+    got = sharding.rewrite(spark, uneven, str(tmp_path / "part")).select("doc_id", "shard", "old_shard").collect()
+    assert sorted(map(tuple, got)) == [(i, i % 2 if i < 400 else 2, i % 2 if i < 400 else 2 + (i >= 500)) for i in range(800)]
+    none = sharding.reshard(no_docs.selectExpr("doc_id", "text", "0 shard"), 8)
+    assert sharding.rewrite(spark, none, str(tmp_path / "none")).count() == 0
+
+
 def test_pages_come_back(spark, tmp_path):
     # Invented pages; long ones take several segments, and bodies hold what looks like framing.
     html = [None, "", "<p>a</p>", "<p>a</p>", "é" * 40_000 + "\r\n\r\n0\r\n\r\nWARC/1.1\r\n", "x" * 200_000, "<p>a</p>"]
