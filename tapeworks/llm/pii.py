@@ -22,7 +22,7 @@ KINDS = {
     "ssn": r"\d{3}-\d\d-\d{4}" + _END,
     "card": r"\d(?:[ -]?\d){12,18}" + _END,
     "key": r"(?:AKIA|ASIA)[0-9A-Z]{16}" + _END,
-    "secret": r"(?i:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,200}[\"']?",
+    "secret": r"(?i:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,}+[\"']?",
 }
 #: The Feistel network's rounds.
 ROUNDS = 6

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import tiktoken
 
@@ -58,6 +59,14 @@ def test_pseudonyms_keep_format_and_links(spark, odd_docs, no_docs):
     assert pii.pseudonymize(no_docs, "k").count() == 0
 
 
+def test_long_secrets_are_replaced_to_their_end(spark):
+    secret = "eyJhbGciOi." + "aB3-_x9." * 20_000  # made up for this test
+    docs = spark.createDataFrame([(1, f"a token={secret} b"), (2, f"api_key: '{secret[:1500]}', c")], "doc_id long, text string")
+    one, two = [r["text"] for r in pii.pseudonymize(docs, "k").orderBy("doc_id").collect()]
+    assert re.fullmatch(r"a token=<secret-[0-9a-f]{12}> b", one)
+    assert re.fullmatch(r"api_key: <secret-[0-9a-f]{12}>, c", two)
+
+
 def test_permutation_hits_every_value_once(spark):
     from pyspark.sql import functions as F
     moved = spark.range(400).select(pii.permute(F.col("id"), F.lit(20), "k", "test").alias("x"))
