@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.llm import bpe, decontaminate, embeddings, language_model, pii, quality, sharding, simhash, toxicity, warc
+from tapeworks.llm import bpe, decontaminate, embeddings, infilling, language_model, pii, quality, secret_ledger, sharding, simhash, toxicity, warc
 from tapeworks.functions.positions import positions_by_block
 from tapeworks.session import scratch_path
 from tapeworks.sources.tables import read_table
@@ -114,3 +114,26 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     targets = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("target_bytes"))
     return records.join(targets, "refers_to", "left").select(
         "page_id", F.coalesce("target_bytes", "own_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+
+
+def infilling_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for filling in its middle: where it was cut, and digests of the
+    result and of the text rebuilt from it."""
+    texts = infilling.transform(read_table(spark, root, "documents"))
+    digest = lambda c: F.sha2(c.cast("binary"), 256)
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                        digest(infilling.restored()).alias("restored_sha256"))
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's secrets, from a ledger of all distinct texts: how many of the three plain
+    kinds, a digest of their places, and the places of all kinds."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    path = scratch_path(spark, "ledger")
+    secret_ledger.update(spark, docs, path)
+    plain = ("assign", "access", "hex")
+    spans = lambda found: F.array_join(F.transform(found, lambda f: F.concat_ws(":", f["rule"], f["start"].cast("string"), f["end"].cast("string"))), ",")
+    of = lambda *kinds: F.filter("found", lambda f: f["rule"].isin(*kinds))
+    return secret_ledger.findings(spark, docs, path).select(
+        "doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in plain], F.sha2(spans(of(*plain)).cast("binary"), 256).alias("base_sha256"),
+        spans(F.col("found")).alias("spans"))
