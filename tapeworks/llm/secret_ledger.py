@@ -113,7 +113,7 @@ def findings(spark: SparkSession, texts: DataFrame, path: str, rules: dict[str,
 
     They are in order of their start, then of the rules. Only contents with findings travel to
     the rows; all others get an empty list, as do null and empty texts. Rows, repeated ones
-    too, and other columns stay, but for one named ``found``, which is replaced.
+    too, and other columns stay, but for any named ``found`` or ``_content``.
     """
     rules = RULES if rules is None else rules
     now = [f"{name}/{rule.version}" for name, rule in rules.items()]
@@ -124,5 +124,6 @@ def findings(spark: SparkSession, texts: DataFrame, path: str, rules: dict[str,
     place = lambda f: F.array_position(F.array(*[F.lit(n) for n in rules]), f["rule"])
     keyed = F.transform("_found", lambda f: F.struct(f["start"].alias("start"), place(f).alias("place"), f.alias("f")))
     ordered = F.transform(F.array_sort(keyed), lambda k: k["f"])
-    rows = texts.drop("found").join(known, content_id() == F.col("_content"), "left")
-    return rows.withColumn("found", F.coalesce(ordered, F.array().cast(FOUND))).drop("_content", "_found")
+    # with the address as a column, texts that nobody asks for stay out of the join
+    rows = texts.drop("found").withColumn("_content", content_id()).join(known, "_content", "left")
+    return rows.select(*[F.col(f"`{c}`") for c in texts.columns if c not in ("found", "_content")], F.coalesce(ordered, F.array().cast(FOUND)).alias("found"))
