@@ -39,16 +39,21 @@ def _hash(key: str, *values: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), *[v.cast("string") for v in values]), 256)
 
 
-def permute(number: Column, side: Column, key: str, kind: str) -> Column:
-    """A keyed permutation of 0 to ``side * side - 1``."""
+def _turned(left: Column, right: Column, side: Column, key: str, kind: str) -> Column:
+    """A keyed permutation of all pairs of two numbers from 0 to ``side - 1``."""
 
     def turn(state: Column, i: Column) -> Column:
         mixed = F.conv(F.substring(_hash(key, F.lit(kind), side, i, state["right"]), 1, 15), 16, 10).cast("long")
         return F.struct(state["right"].alias("left"), F.pmod(state["left"] + mixed % side, side).alias("right"))
 
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), F.struct(left.cast("long").alias("left"), right.cast("long").alias("right")), turn)
+
+
+def permute(number: Column, side: Column, key: str, kind: str) -> Column:
+    """A keyed permutation of 0 to ``side * side - 1``."""
     side = side.cast("long")
-    start = F.struct(F.floor(number / side).cast("long").alias("left"), F.pmod(number, side).alias("right"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, lambda s: s["left"] * side + s["right"])
+    turned = _turned(F.call_function("div", number, side), F.pmod(number, side), side, key, kind)
+    return turned["left"] * side + turned["right"]
 
 
 def _digits(value: Column) -> Column:
@@ -56,11 +61,19 @@ def _digits(value: Column) -> Column:
 
 
 def _permute_digits(digits: Column, key: str, kind: str) -> Column:
-    """Digits with the first one or two kept and the rest, an even number, permuted."""
-    half = F.floor((F.length(digits) - 1) / 2).cast("int")
+    """Digits with the first one or two kept and the rest, an even number, permuted.
+
+    The two halves of the rest are numbers of their own, so more digits than one number can
+    hold are no trouble.
+    """
+    half = F.call_function("div", F.length(digits) - 1, F.lit(2)).cast("int")
     head = F.length(digits) - half * 2
-    tail = permute(F.substr(digits, head + 1).cast("long"), F.pow(F.lit(10), half), key, kind)
-    return F.concat(F.substr(digits, F.lit(1), head), F.lpad(tail.cast("string"), half * 2, F.lit("0")))
+    side = F.concat(F.lit("1"), F.repeat(F.lit("0"), half)).cast("long")
+    # NULL for an empty half, which one digit alone has
+    part = lambda start: F.substr(digits, start, half).try_cast("long")
+    tail = _turned(part(head + 1), part(head + half + 1), side, key, kind)
+    text = lambda c: F.lpad(c.cast("string"), half, F.lit("0"))
+    return F.concat(F.substr(digits, F.lit(1), head), text(tail["left"]), text(tail["right"]))
 
 
 def _luhn(digits: Column, double_last: int) -> Column:

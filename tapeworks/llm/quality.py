@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeworks.llm.examples import draw
 from tapeworks.llm.words import Words, slices, split, text_bytes
 
 BUCKETS = 1 << 18
@@ -94,10 +95,10 @@ def dual_coordinate_descent(rows: list[np.ndarray], scales: np.ndarray, signs: n
     weights, bias = np.zeros(len(scales)), 0.0
     alpha = np.zeros(len(rows))
     sizes = np.array([1 + (scales[r] ** 2).sum() for r in rows])
-    draw = np.random.default_rng(seed)
+    dice = np.random.default_rng(seed)
     for _ in range(rounds):
         most = 0.0
-        for i in draw.permutation(len(rows)):
+        for i in dice.permutation(len(rows)):
             row, sign = rows[i], signs[i]
             values = scales[row]
             slope = sign * (weights[row] @ values + bias) - 1
@@ -153,16 +154,13 @@ def probabilities(texts: list[bytes | None], model: Model) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(model.scale * (sums[first[1:]] - sums[first[:-1]] + model.bias) + model.shift, -30, 30)))
 
 
-def fit(labelled: DataFrame, texts: int = FIT_TEXTS, longest: int = FIT_BYTES) -> Model:
-    """A model fitted on ``labelled`` (``text`` and ``quality``, 0 or 1).
+def fit(docs: DataFrame, labels: DataFrame, texts: int = FIT_TEXTS, longest: int = FIT_BYTES) -> Model:
+    """A model fitted on documents whose ``quality`` (0 or 1) is in ``labels``.
 
-    Up to ``texts`` texts of each class are taken, chosen by a hash of the text, none longer
-    than ``longest`` bytes: so much fits the driver however large the corpus is. Rows
-    without a label are left out.
+    Up to ``texts`` documents of each class are learned from, none longer than ``longest`` bytes:
+    so much fits the driver however large the corpus is.
     """
-    short = labelled.where((F.coalesce(F.octet_length("text"), F.lit(0)) <= longest) & F.col("quality").isin(0, 1))
-    rows = [r for c in (0, 1) for r in short.where(F.col("quality") == c).select("text", "quality").orderBy(F.xxhash64("text"), "text").limit(texts).collect()]
-    return train([(r["text"] or "").encode() for r in rows], [r["quality"] for r in rows])
+    return train(*draw(docs, labels, "quality", texts, longest))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

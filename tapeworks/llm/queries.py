@@ -48,17 +48,11 @@ def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity, learned from the labels outside the held-out fold."""
     docs = read_table(spark, root, "documents")
-    network = toxicity.fit(learnable(docs, read_table(spark, root, "labels"), "toxic", 5, 0))
+    network = toxicity.fit(docs, read_table(spark, root, "labels").where(toxicity.fold("doc_id", 5) != 0))
     return toxicity.score(docs, network).select(
         "doc_id", (toxicity.fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def learnable(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int) -> DataFrame:
-    """``text`` and ``label`` of the labelled documents outside a fold."""
-    known = labels.where(toxicity.fold("doc_id", folds) != held_out).select("doc_id", label)
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", label)
-
-
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of documents and the benchmark items that they hold a passage of."""
     return decontaminate.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
@@ -67,7 +61,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality, learned from the labels outside the held-out fold."""
     docs = read_table(spark, root, "documents")
-    model = quality.fit(learnable(docs, read_table(spark, root, "labels"), "quality", 4, 2))
+    model = quality.fit(docs, read_table(spark, root, "labels").where(toxicity.fold("doc_id", 4) != 2))
     return quality.score(docs, model).select(
         "doc_id", (toxicity.fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

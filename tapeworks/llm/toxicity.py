@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeworks.llm.examples import draw
 from tapeworks.llm.words import NOT_ALPHANUMERIC, slices, split, text_bytes
 
 WINDOW = 32
@@ -40,8 +41,8 @@ class Network(NamedTuple):
 
 
 def new_weights(seed: int = 0) -> dict[str, np.ndarray]:
-    draw = np.random.default_rng(seed)
-    some = lambda *shape, by: (draw.standard_normal(shape) * by).astype(np.float32)
+    dice = np.random.default_rng(seed)
+    some = lambda *shape, by: (dice.standard_normal(shape) * by).astype(np.float32)
     w = {"embed": np.zeros(((1 + len(PARTS)) * BUCKETS, INPUTS), np.float32)}  # what was never seen says nothing
     for way in ("ahead", "back"):
         w |= {f"{way}_in": some(INPUTS, 3 * HIDDEN, by=0.4), f"{way}_gates": some(HIDDEN, 2 * HIDDEN, by=0.3),
@@ -176,8 +177,8 @@ def train(texts: list[bytes], toxic: list[int], epochs: int = 8, rate: float = 0
     w = new_weights(seed)
     if label.all() or not label.any():
         return Network(w, 0.0, float(np.log(share / (1 - share))))
-    draw = np.random.default_rng(seed)
-    order = np.argsort(draw.random(len(texts)) + 2 * label, kind="stable")  # every fifth text of a class is kept for the end
+    dice = np.random.default_rng(seed)
+    order = np.argsort(dice.random(len(texts)) + 2 * label, kind="stable")  # every fifth text of a class is kept for the end
     apart = order[::5] if label.sum() >= 10 else order
     some = np.setdiff1d(order, apart) if label.sum() >= 10 else order
     apart_texts, apart_label = [texts[i] for i in apart], label[apart]
@@ -195,9 +196,9 @@ def train(texts: list[bytes], toxic: list[int], epochs: int = 8, rate: float = 0
             chosen = np.arange(len(text))
         else:
             scores, top = worst(w, inputs, first)
-            chosen = np.flatnonzero((scores == top[text]) | ~label[text] & (draw.random(len(text)) < 0.2))
+            chosen = np.flatnonzero((scores == top[text]) | ~label[text] & (dice.random(len(text)) < 0.2))
         chosen = np.tile(chosen, max(1, 12_000 // len(chosen)))
-        draw.shuffle(chosen)
+        dice.shuffle(chosen)
         for i in range(0, len(chosen), 256):
             some = chosen[i:i + 256]
             _learn(w, sums, common, inputs[:, some], label[text[some]], rate)
@@ -218,16 +219,13 @@ def _calibrated(w: dict, score: np.ndarray, label: np.ndarray) -> Network:
     return Network(w, float(max(fit[0], 0.0)), float(fit[1]))
 
 
-def fit(labelled: DataFrame, texts: int = FIT_TEXTS, longest: int = FIT_BYTES) -> Network:
-    """A network fitted on ``labelled`` (``text`` and ``toxic``, 0 or 1).
+def fit(docs: DataFrame, labels: DataFrame, texts: int = FIT_TEXTS, longest: int = FIT_BYTES) -> Network:
+    """A network fitted on documents whose ``toxic`` (0 or 1) is in ``labels``.
 
-    Up to ``texts`` texts of each class are taken, chosen by a hash of the text, none longer
-    than ``longest`` bytes: so much fits the driver however large the corpus is. Rows
-    without a label are left out.
+    Up to ``texts`` documents of each class are learned from, none longer than ``longest`` bytes:
+    so much fits the driver however large the corpus is.
     """
-    short = labelled.where((F.coalesce(F.octet_length("text"), F.lit(0)) <= longest) & F.col("toxic").isin(0, 1))
-    rows = [r for c in (0, 1) for r in short.where(F.col("toxic") == c).select("text", "toxic").orderBy(F.xxhash64("text"), "text").limit(texts).collect()]
-    return train([(r["text"] or "").encode() for r in rows], [r["toxic"] for r in rows])
+    return train(*draw(docs, labels, "toxic", texts, longest))
 
 
 def score(docs: DataFrame, network: Network) -> DataFrame:

@@ -67,6 +67,15 @@ def test_long_secrets_are_replaced_to_their_end(spark):
     assert re.fullmatch(r"api_key: <secret-[0-9a-f]{12}>, c", two)
 
 
+def test_long_telephone_numbers_keep_their_format(spark):
+    draw = random.Random(9)  # made-up numbers
+    numbers = ["+" + "".join(draw.choices("0123456789", k=k)) for k in range(5, 24) for _ in range(4)] + ["+99 9999999999999999", "+99 0000000099999999"]
+    docs = spark.createDataFrame([(i, n) for i, n in enumerate(numbers)] + [(1000, "+" + "7" * 40)], "doc_id long, text string")
+    new = [r["text"] for r in pii.pseudonymize(docs, "k").orderBy("doc_id").collect()]
+    assert [re.sub("[0-9]", "0", n) for n in new[:-1]] == [re.sub("[0-9]", "0", n) for n in numbers]
+    assert len(set(new)) == len(set(numbers)) + 1 and sum(a != b for a, b in zip(new, numbers, strict=False)) > len(numbers) * 0.9
+
+
 def test_permutation_hits_every_value_once(spark):
     from pyspark.sql import functions as F
     moved = spark.range(400).select(pii.permute(F.col("id"), F.lit(20), "k", "test").alias("x"))
