@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapeworks.llm import bpe, decontaminate, pii, queries, simhash, toxicity
 from tapeworks.session import scratch_path
@@ -16,8 +17,8 @@ from tapeworks.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity network scores under 0.5; rows with a null ``doc_id`` stay."""
-    labelled = queries.learnable(docs, read_table(spark, root, "labels"), "toxic", 5, 0)
-    scores = toxicity.score(docs, toxicity.fit(labelled))
+    labels = read_table(spark, root, "labels").where(toxicity.fold("doc_id", 5) != 0)
+    scores = toxicity.score(docs, toxicity.fit(docs, labels))
     return docs.join(scores.where("score >= 0.5").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -37,8 +38,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents' token numbers."""
-    return bpe.encode(docs, bpe.read_ranks(queries.rank_file()))
+    """The documents' token numbers, and a digest of the bytes that these decode to."""
+    ranks = bpe.read_ranks(queries.rank_file())
+    tokens = bpe.decode(bpe.encode(docs, ranks), ranks)
+    return tokens.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
