@@ -7,14 +7,14 @@ and fails its validity rule instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.functions.columns import first_per_key, non_negative, non_negative_number, positive_finite
 from tapeworks.operators.bars import delivery_order, in_session
 
 # A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # Payload bar time, day first: dd-MM-yyyy HH:mm:ss.
 PAYLOAD_TIME = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
@@ -60,9 +60,11 @@ def payload_time(text: str = "time") -> Column:
 def typed_payloads(payloads: DataFrame) -> DataFrame:
     """Every payload record with typed values (``stat`` and ``ssboe`` dropped).
 
-    A NULL change in open interest reads 0, as in the futures bar table.
+    A NULL change in open interest reads 0, as in the futures bar table. The name of the file
+    that a record landed in stays, if there is one.
     """
-    cols = [F.col("exchange"), F.col("token").try_cast("bigint").alias("token"), payload_time().alias("ts")]
+    cols = [F.col(c) for c in ("file_name",) if c in payloads.columns]
+    cols += [F.col("exchange"), F.col("token").try_cast("bigint").alias("token"), payload_time().alias("ts")]
     for text, name, dtype in PAYLOAD_FIELDS:
         c = number(text, dtype)
         if name == "coi":
@@ -111,29 +113,45 @@ def cash_token_map(instruments: DataFrame) -> DataFrame:
     return instruments.select("token", "symbol")
 
 
-def resolve_symbols(bars: DataFrame, instruments: DataFrame, ladder: DataFrame) -> DataFrame:
-    """Map payload tokens to symbols: cash tokens through the universe, futures
-    tokens through the day's contract ladder (which also names the series).
+def resolve_symbols(bars: DataFrame, instruments: DataFrame, periods: DataFrame) -> DataFrame:
+    """Map payload tokens to symbols: cash tokens through the universe, futures tokens through
+    the periods of :func:`tapeworks.sources.contracts.contract_periods`, which also name the series.
 
-    With ``as_of`` in the ladder, a bar's own day decides. Tokens that match nothing are dropped. Both lookups are dimension tables, joined
-    by token; adaptive execution broadcasts them when their measured size is small.
+    A bar's own day decides on its series, so a load across an expiry names all of them right.
+    Tokens that match nothing are dropped. Both lookups are dimension tables, joined by token;
+    adaptive execution broadcasts them when their measured size is small.
     """
     cash = (bars.where(F.col("exchange") == CASH_EXCHANGE)
             .join(cash_token_map(instruments), "token", "inner")
             .withColumn("fut_series", F.lit(None).cast("string")))
-    day = ["as_of"] if "as_of" in ladder.columns else []
-    fut_map = ladder.where(F.col("token") != 0).select("token", "symbol", "fut_series", *day)
-    fut = bars.where(F.col("exchange") == FUTURES_EXCHANGE)
-    if day:
-        fut = fut.withColumn("as_of", F.to_date("ts"))
-    fut = fut.join(fut_map, ["token", *day], "inner").drop("as_of")
+    day = F.to_date("ts")
+    now = (day <= F.col("until")) & (F.col("after").isNull() | (day > F.col("after")))
+    fut = (bars.where(F.col("exchange") == FUTURES_EXCHANGE).join(periods.where("token != 0"), "token", "inner")
+           .where(now).drop("after", "until"))
     return cash.unionByName(fut)
 
 
-def keyed_bar_rows(bars: DataFrame, market: str) -> DataFrame:
-    """One row per bar key, the first delivery winning (earliest received, then least
-    volume, then least close), with the table's columns and ``trade_date``."""
-    keys = ["symbol", "ts"] + (["fut_series"] if market == "futures" else [])
-    values = BAR_COLUMNS + (["coi", "oi"] if market == "futures" else [])
-    rows = bars.select(*keys, *values, "received_at").withColumn("trade_date", F.to_date("ts"))
-    return first_per_key(rows, keys, delivery_order(rows.columns))
+def as_market_rows(records: DataFrame) -> DataFrame:
+    """Resolved records with ``market`` and ``trade_date``; what only futures have is NULL for cash."""
+    cash = F.col("exchange") == CASH_EXCHANGE
+    return records.withColumns({"market": F.when(cash, "cash").otherwise("futures"), "trade_date": F.to_date("ts"),
+                                **{c: F.when(~cash, F.col(c)) for c in ("coi", "oi")}}).drop("exchange", "token")
+
+
+def market_columns(rows: DataFrame, market: str) -> DataFrame:
+    """One market's rows in the columns of its bar table."""
+    own = ["fut_series", "coi", "oi"] if market == "futures" else []
+    return rows.where(F.col("market") == market).select("symbol", "ts", *own[:1], *BAR_COLUMNS, *own[1:], "received_at", "trade_date")
+
+
+def gated_bars(records: DataFrame) -> DataFrame:
+    """The first delivery of every valid bar, with ``state``.
+
+    A symbol's futures are ``held`` on a day that lacks cash or nearest-series records, valid or
+    not. One shuffle by symbol and day serves both steps; such a group is one session at most.
+    """
+    records = records.repartition("symbol", "trade_date")
+    day = Window.partitionBy("symbol", "trade_date")
+    whole = F.max(F.col("market") == "cash").over(day) & F.max(F.coalesce(F.col("fut_series") == "F1", F.lit(False))).over(day)
+    rows = records.withColumn("state", F.when((F.col("market") == "cash") | whole, "stored").otherwise("held")).where(F.size("failed") == 0)
+    return first_per_key(rows, ["symbol", "trade_date", "market", "ts", "fut_series"], delivery_order(rows.columns))

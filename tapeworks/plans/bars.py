@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tapeworks.operators import archive as arch
 from tapeworks.operators import bars as bar_ops
 from tapeworks.operators import ingest
+from tapeworks.sinks.first_arrival import apply_first_arrival
 from tapeworks.sinks.keyed import FILE_ROWS, insert_ignore_table, table_exists
 from tapeworks.session import scratch_path
 from tapeworks.sources import archives, contracts, schemas, universe
@@ -56,35 +57,21 @@ def rejected_payload_bars(spark: SparkSession, root: str) -> DataFrame:
     return ingest.rejected_payloads(read_table(spark, root, "bar_payloads"))
 
 
-def payload_as_of(payloads: DataFrame) -> dt.date:
-    """The trading day of a pull: the earliest bar date among its records (a scalar)."""
-    row = ingest.typed_payloads(payloads).agg(F.min(F.to_date("ts")).alias("d")).first()
-    return row["d"] if row and row["d"] else dt.date.today()
-
-
-def trading_days(bars: DataFrame) -> list[dt.date]:
-    """The days of a pull's futures bars: a handful, at most as many as the calendar has."""
-    days = bars.where(F.col("exchange") == ingest.FUTURES_EXCHANGE).select(F.to_date("ts").alias("d")).distinct()
-    return sorted(r["d"] for r in days.collect())
+def payload_bars(payloads: DataFrame, instruments: DataFrame, master: DataFrame) -> DataFrame:
+    """Valid payload bars with symbol and series, one row per bar key, and their ``state``.
 
+    Rows carry ``market``, the bar table columns, ``received_at`` and ``trade_date``. A symbol's
+    futures are ``held`` on days without any cash or any nearest-series record; all else is
+    ``stored``. Repeats and the order of records make no difference.
+    """
+    return ingest.gated_bars(landed_records(payloads, instruments, master)).select(
+        *BAR_TABLE_COLUMNS, "received_at", "trade_date", "state")
 
-def payload_bars(payloads: DataFrame, instruments: DataFrame, master: DataFrame,
-                 as_of: dt.date | str | None = None) -> DataFrame:
-    """Valid payload bars with symbol and series, one row per bar key.
 
-    A futures token resolves through the contract ladder of its bar's own trading day, so
-    that a pull across an expiry names every series right; ``as_of`` fixes one day for all.
-    Rows carry ``market`` and the bar table columns, plus ``received_at``.
-    """
-    bars = ingest.normalize_payloads(payloads)
-    if as_of is not None:
-        ladder = contracts.contract_ladder(instruments, master, as_of)
-    else:
-        ladder = contracts.daily_ladders(instruments, master, trading_days(bars))
-    resolved = ingest.resolve_symbols(bars, instruments, ladder)
-    cash = ingest.keyed_bar_rows(resolved.where(F.col("exchange") == ingest.CASH_EXCHANGE), "cash")
-    fut = ingest.keyed_bar_rows(resolved.where(F.col("exchange") == ingest.FUTURES_EXCHANGE), "futures")
-    return _as_bar_rows(cash, "cash").unionByName(_as_bar_rows(fut, "futures"))
+def landed_records(payloads: DataFrame, instruments: DataFrame, master: DataFrame) -> DataFrame:
+    """Every record of a known token and readable time, typed, with the rules that it fails."""
+    typed = ingest.with_failed_rules(ingest.typed_payloads(payloads)).where("ts is not null")
+    return ingest.as_market_rows(ingest.resolve_symbols(typed, instruments, contracts.contract_periods(instruments, master)))
 
 
 def _as_bar_rows(df: DataFrame, market: str) -> DataFrame:
@@ -93,14 +80,20 @@ def _as_bar_rows(df: DataFrame, market: str) -> DataFrame:
     return df.withColumns(fill).select(F.lit(market).alias("market"), *BAR_TABLE_COLUMNS[1:], "received_at")
 
 
-def ingest_bars(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """The daily ingestion's inserts: payload bars whose key the bar tables lack.
+def load_landed_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The bars of landed payload files, each stored or held back, in whatever order they landed."""
+    return payload_bars(read_table(spark, root, "landed_payloads"), read_table(spark, root, "instruments"),
+                        read_table(spark, root, "contract_master")).drop("received_at", "trade_date")
 
-    Cash keys are ``(symbol, ts)``, futures keys ``(symbol, ts, fut_series)``; stored
-    rows win, so replaying a pull inserts nothing.
+
+def ingest_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The daily ingestion's inserts: stored payload bars whose key the bar tables lack.
+
+    Cash keys are ``(symbol, ts)``, futures keys ``(symbol, ts, fut_series)``; replaying a pull
+    inserts nothing.
     """
     new = payload_bars(read_table(spark, root, "bar_payloads"), read_table(spark, root, "instruments"),
-                       read_table(spark, root, "contract_master"), as_of)
+                       read_table(spark, root, "contract_master")).where("state = 'stored'").drop("state", "trade_date")
     cash = new.where(F.col("market") == "cash").join(
         read_table(spark, root, "cash_bars").select(*CASH_KEYS), CASH_KEYS, "left_anti")
     fut = new.where(F.col("market") == "futures").join(
@@ -108,38 +101,76 @@ def ingest_bars(spark: SparkSession, root: str, as_of: dt.date | str | None = No
     return cash.unionByName(fut)
 
 
-def run_ingest(spark: SparkSession, root: str, warehouse: str, as_of: dt.date | str | None = None) -> dict:
-    """Daily job: payloads under ``root`` into the bar tables, archives and reports
-    under ``warehouse``, for every symbol at once.
+def run_ingest(spark: SparkSession, root: str, warehouse: str) -> dict:
+    """Daily job: the payloads under ``root`` into ``warehouse``, see :func:`land_payloads`."""
+    return land_payloads(spark, read_table(spark, root, "bar_payloads"), read_table(spark, root, "instruments"),
+                         read_table(spark, root, "contract_master"), warehouse)
+
+
+def land_payloads(spark: SparkSession, payloads: DataFrame, instruments: DataFrame, master: DataFrame, warehouse: str,
+                  start: int = 0, stop: int = 0) -> dict:
+    """Load landed payload records into the tables of ``warehouse``, for every symbol at once.
 
-    Writes ``cash_bars`` and ``futures_bars`` (insert-ignore, partitioned by
-    ``trade_date``), ``rejected_payloads``, the wide CSV ``archive`` by symbol
-    and month (made from the stored bars) and the ``missing_data`` report for the pull's day. Rejected rows and the report have a folder
-    for each pull, which a rerun replaces. Returns row counts per output.
+    Files may come in any number of runs, in any order, and more than once; the tables end up the
+    same. Missing tables are created. Futures go to ``held_futures`` until ``landed_series`` has
+    both cash and nearest-series records of their symbol and day; then they move on to
+    ``futures_bars``. Held rows stay on record there, see :func:`held_back`.
+
+    Also written are ``rejected_payloads`` (with their file and failed rules), the wide archives of
+    the months touched, and the ``missing_data`` report for the days of the valid bars. With
+    ``start`` and ``stop`` only these positions of the instrument list are loaded; the report is
+    then appended to, instead of replaced. Returns the rows added to each table, the report's rows,
+    and ``changed``: the markets, symbols and days that valid bars came for, as a table.
     """
     from tapeworks.plans import quality
 
-    payloads = read_table(spark, root, "bar_payloads")
-    rows = payload_bars(payloads, read_table(spark, root, "instruments"),
-                        read_table(spark, root, "contract_master"), as_of)
-    as_of = as_of or payload_as_of(payloads)
+    schemas.create_tables(spark, warehouse, ["cash_bars", "futures_bars", "held_futures", "landed_series"])
+    listed = universe.list_slice(instruments, start, stop)
     staged = scratch_path(spark, "pull")
-    rows.withColumn("trade_date", F.to_date("ts")).write.parquet(staged)  # parsed and resolved once
-    rows = spark.read.parquet(staged)
-    out = {}
-    cash = rows.where(F.col("market") == "cash").drop("market", "fut_series", "coi", "oi")
-    fut = rows.where(F.col("market") == "futures").drop("market")
-    out["cash_bars"] = insert_ignore_table(spark, f"{warehouse}/cash_bars", cash, CASH_KEYS, "trade_date")
-    out["futures_bars"] = insert_ignore_table(spark, f"{warehouse}/futures_bars", fut, FUTURES_KEYS,
-                                              "trade_date")
+    landed_records(payloads, instruments, master).join(listed.select("symbol"), "symbol", "left_semi").write.parquet(staged)  # parsed once
+    records = spark.read.parquet(staged)
+    valid = records.where(F.size("failed") == 0)
+
+    series = records.select("symbol", F.coalesce("fut_series", F.lit("cash")).alias("series"), "trade_date").where("series in ('cash', 'F1')")
+    insert_ignore_table(spark, f"{warehouse}/landed_series", series, ["symbol", "series", "trade_date"], "trade_date")
+    ready = complete_days(spark, warehouse).join(records.select("symbol", "trade_date").distinct(), ["symbol", "trade_date"], "left_semi")
+
+    futures = ingest.market_columns(valid, "futures")
+    released = stored_bars(spark, warehouse, "held_futures").join(ready, ["symbol", "trade_date"], "left_semi").select(*futures.columns)
+    parts = {"cash_bars": (ingest.market_columns(valid, "cash"), CASH_KEYS),
+             "held_futures": (futures.join(ready, ["symbol", "trade_date"], "left_anti").select(*futures.columns), FUTURES_KEYS),
+             "futures_bars": (futures.join(ready, ["symbol", "trade_date"], "left_semi").select(*futures.columns).unionByName(released), FUTURES_KEYS)}
+    out = {name: apply_first_arrival(spark, f"{warehouse}/{name}", rows, keys, bar_ops.delivery_order(rows.columns), "trade_date")
+           for name, (rows, keys) in parts.items()}
+
+    changed = valid.select("market", "symbol", "trade_date").where("market = 'cash'").union(
+        parts["futures_bars"][0].select(F.lit("futures"), "symbol", "trade_date")).distinct()
+    first, last = changed.agg(F.min("trade_date"), F.max("trade_date")).first()
+
     rejected = ingest.rejected_payloads(payloads)
-    rejected.write.mode("overwrite").parquet(f"{warehouse}/rejected_payloads/pull={as_of}")
-    refresh_archive(spark, warehouse, rows)
-    report = quality.missing_report(read_table(spark, root, "instruments"),
-                                    spark.read.parquet(f"{warehouse}/cash_bars"),
-                                    spark.read.parquet(f"{warehouse}/futures_bars"), as_of, as_of)
-    out["missing_data"] = quality.export_report(report, f"{warehouse}/reports/missing_data/pull={as_of}")
-    return out
+    if "file_name" not in rejected.columns:
+        rejected = rejected.withColumn("file_name", F.concat(F.lit("pull "), F.to_date("received_at").cast("string")))
+    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name")
+     .parquet(f"{warehouse}/rejected_payloads"))
+    refresh_archive(spark, warehouse, records)
+    report = quality.missing_report(listed, stored_bars(spark, warehouse, "cash_bars"), stored_bars(spark, warehouse, "futures_bars"), first, last)
+    out["missing_data"] = quality.export_report(report, f"{warehouse}/reports/missing_data", full_run=start == stop == 0)
+    return {**out, "changed": changed}
+
+
+def stored_bars(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """A bar table of a warehouse with its declared columns; empty folders read as no rows."""
+    return spark.read.schema(schemas.schema_of(name)).parquet(f"{warehouse}/{name}").where("trade_date is not null")
+
+
+def complete_days(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Symbols and days of which both cash and nearest-series records have landed."""
+    return stored_bars(spark, warehouse, "landed_series").groupBy("symbol", "trade_date").agg(F.count_distinct("series").alias("n")).where("n = 2").drop("n")
+
+
+def held_back(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The futures that still wait for their day's cash or nearest-series records."""
+    return stored_bars(spark, warehouse, "held_futures").join(complete_days(spark, warehouse), ["symbol", "trade_date"], "left_anti")
 
 
 # ---- archives -------------------------------------------------------------------------------

@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks import params
-from tapeworks.operators import cash, futures
+from tapeworks.operators import cash, futures, history
 from tapeworks.plans import bars as bar_jobs
 from tapeworks.sinks.keyed import evolve_schema, merge_columns, read_stored, table_exists, upsert_table
+from tapeworks.session import scratch_path
 from tapeworks.sources import universe
 from tapeworks.sources.tables import read_table
 
 KEYS = ["symbol", "trade_date"]
 FAMILIES = ("cash", "futures", "rolling")
+SUMMARIES = {"cash": cash.cash_summary, "futures": futures.futures_summary}
 
 # Scope modes of a run.
 ALL_SYMBOLS = 0       # every symbol with bars, whole history
@@ -158,18 +160,93 @@ def latest_trading_day(spark: SparkSession, root: str) -> dt.date:
 
 
 def incremental_feature_run(spark: SparkSession, root: str, insert_date=None,
-                            span: int = params.DEFAULT_SPAN,
-                            history_days: int = params.HISTORY_DAYS) -> DataFrame:
-    """Cash and futures summaries for days from ``insert_date`` on, reading history
-    from ``insert_date - history_days``; the default is the latest trading day.
+                            span: int = params.DEFAULT_SPAN) -> DataFrame:
+    """Cash and futures summaries for days from ``insert_date`` on (default: the latest one).
 
-    With enough history in the window (``span`` plus two trading days), the rows equal
-    those of a full run on the same days.
+    Of each symbol's earlier days as many are read as its baselines need, however long ago
+    they were, so the rows equal those of a full run on the same days.
     """
     start = as_date(insert_date) or latest_trading_day(spark, root)
-    scope = RunScope(None, start - dt.timedelta(days=history_days), start)
-    return apply_families(read_table(spark, root, "cash_bars"), read_table(spark, root, "futures_bars"),
-                          empty_table(spark), scope, ("cash", "futures"), span)
+    table = empty_table(spark)
+    for market, summary in SUMMARIES.items():
+        bars = read_table(spark, root, f"{market}_bars")
+        new = bars.where(F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
+        wanted = history.own_days(new, market)
+        rows = summary(history.bars_for(bars, market, wanted, span), span, insert_date=start)
+        table = merge_columns(evolve_schema(table, rows.schema), rows, KEYS)
+    return table
+
+
+# ---- late bars --------------------------------------------------------------------------------
+
+def day_signals(bars: DataFrame, span: int = params.DEFAULT_SPAN) -> DataFrame:
+    """Each cash day's positive volume, baseline, spikes and closing volume; days without a
+    baseline are left out."""
+    return cash.signal_bars(bars, span).groupBy(*KEYS).agg(
+        F.sum(F.when(F.col("volume") > 0, F.col("volume"))).cast("bigint").alias("day_volume"), F.max("baseline").alias("baseline"),
+        F.sum("spk_t_vr").cast("bigint").alias("spk_t_vr"), F.sum("l30_volume_i").cast("bigint").alias("l30_volume"))
+
+
+def refresh_late_bars(spark: SparkSession, root: str, cutoff=None, span: int = params.DEFAULT_SPAN) -> DataFrame:
+    """The daily cash signals after late bars, each row new, changed or the same.
+
+    The stored signals are those of the bars received before ``cutoff`` (default: the start of
+    the latest trading day). Only symbol-days that the bars received since can change are
+    computed again; together with the others they equal a full run.
+    """
+    bars = read_table(spark, root, "cash_bars")
+    early = F.coalesce(F.col("received_at") < F.lit(cutoff or bar_jobs.latest_day_start(spark, root)).cast("timestamp_ntz"), F.lit(False))
+    stored = day_signals(bars.where(early), span)
+    changed = history.changed_with_later(history.own_days(bars, "cash"), history.own_days(bars.where(~early), "cash"), span + 1)
+    again = day_signals(history.bars_for(bars, "cash", changed, span), span).join(changed, KEYS, "left_semi")
+    values = ["day_volume", "baseline", "spk_t_vr", "l30_volume"]
+    before = stored.select(*KEYS, F.struct(*values).alias("before"))
+    change = F.when(F.col("before").isNull(), "new").when(F.col("before") == F.struct(*values), "same").otherwise("changed")
+    renewed = again.join(before, KEYS, "left").select(*KEYS, *values, change.alias("change"))
+    return stored.join(changed, KEYS, "left_anti").withColumn("change", F.lit("same")).unionByName(renewed)
+
+
+def refresh_days(spark: SparkSession, warehouse: str, changed: DataFrame, symbols: DataFrame | None = None,
+                 span: int = params.DEFAULT_SPAN, sd_rolling: int = params.DEFAULT_SD_ROLLING) -> None:
+    """Bring ``warehouse/daily_features`` up to date after bars were added for some days.
+
+    ``changed`` has ``market``, ``symbol`` and ``trade_date``. The days themselves and those whose
+    baselines reach back to them are computed again, in the cash family (of ``symbols`` only, if
+    given), the futures family, and the rolling family, whose frames hold rows of the table. The
+    table then equals one that a full run makes.
+    """
+    path, touched = f"{warehouse}/daily_features", []
+    for market, summary in SUMMARIES.items():
+        bars = bar_jobs.stored_bars(spark, warehouse, f"{market}_bars")
+        some = changed.where(F.col("market") == market)
+        if market == "cash" and symbols is not None:
+            some = some.join(symbols, "symbol", "left_semi")
+        days = scratch_path(spark, f"{market}-days")
+        history.changed_with_later(history.own_days(bars, market), some, span + 1).write.parquet(days)
+        touched.append(spark.read.parquet(days))
+        rows = summary(history.bars_for(bars, market, touched[-1], span), span).join(touched[-1], KEYS, "left_semi")
+        upsert_table(spark, path, with_lost_rows(spark, path, rows, touched[-1]), KEYS, "trade_date")
+    if table_exists(spark, path):
+        table = read_stored(spark, path)
+        if "f_l30_volume" in table.columns:
+            table = table.where("trade_date is not null").withColumn("trade_date", F.col("trade_date").cast("date"))
+            later = history.changed_with_later(table.select(*KEYS), touched[0].union(touched[1]), sd_rolling)
+            table = table.join(later.select("symbol").distinct(), "symbol", "left_semi")
+            upsert_table(spark, path, futures.rolling_summary(table, sd_rolling).join(later, KEYS, "left_semi"), KEYS, "trade_date")
+
+
+def with_lost_rows(spark: SparkSession, path: str, rows: DataFrame, days: DataFrame) -> DataFrame:
+    """A family's new rows, and empty ones for stored days that no longer have any.
+
+    A day loses its features if a new day without volume moves the last one with volume out of
+    its baseline.
+    """
+    values = [c for c in rows.columns if c not in KEYS]
+    if not table_exists(spark, path) or values[0] not in read_stored(spark, path).columns:
+        return rows
+    had = read_stored(spark, path).where(F.coalesce(*[F.col(c).cast("string") for c in values]).isNotNull()).select(
+        "symbol", F.col("trade_date").cast("date").alias("trade_date")).join(days, KEYS, "left_semi")
+    return evolve_schema(had.join(rows, KEYS, "left_anti"), rows.schema).select(*rows.columns).unionByName(rows)
 
 
 # ---- daily refresh ----------------------------------------------------------------------------
@@ -179,31 +256,31 @@ def with_new_bars(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.unionByName(new.select(*stored.columns))
 
 
-def daily_refresh(spark: SparkSession, root: str, span: int = params.DEFAULT_SPAN,
-                  history_days: int = params.HISTORY_DAYS) -> DataFrame:
+def daily_refresh(spark: SparkSession, root: str, span: int = params.DEFAULT_SPAN) -> DataFrame:
     """Ingest the landed payloads, then cash and futures features for the new days.
 
-    The new bars join the stored ones; features are computed for the days from the
-    pull's first day on, over ``history_days`` of history before it: cash features of the
-    flagged universe, futures features of all symbols, as in the scheduled job.
+    The new bars join the stored ones. Features are computed for the days from the new bars'
+    first one on: cash features of the flagged universe, futures features of all symbols.
     """
     new = bar_jobs.ingest_bars(spark, root)
-    start = bar_jobs.payload_as_of(read_table(spark, root, "bar_payloads"))
-    cash_bars = with_new_bars(read_table(spark, root, "cash_bars"), new.where(F.col("market") == "cash"))
-    fut_bars = with_new_bars(read_table(spark, root, "futures_bars"), new.where(F.col("market") == "futures"))
-    scope = resolve_run_scope(read_table(spark, root, "instruments"), UNIVERSE_INCREMENTAL, insert_date=start, history_days=history_days)
-    return apply_families(cash_bars, fut_bars, empty_table(spark), scope, ("cash", "futures"), span)
+    start = new.agg(F.min(F.to_date("ts"))).first()[0] or latest_trading_day(spark, root) + dt.timedelta(days=1)
+    flagged = universe.resolve_scope(read_table(spark, root, "instruments"), "Default")
+    table = empty_table(spark)
+    for market, summary in SUMMARIES.items():
+        bars = with_new_bars(read_table(spark, root, f"{market}_bars"), new.where(F.col("market") == market))
+        if market == "cash":
+            bars = bars.join(flagged, "symbol", "left_semi")
+        wanted = history.own_days(bars.where(F.col("ts") >= F.lit(start).cast("timestamp_ntz")), market)
+        rows = summary(history.bars_for(bars, market, wanted, span), span, insert_date=start)
+        table = merge_columns(evolve_schema(table, rows.schema), rows, KEYS)
+    return table
 
 
 def run_daily_refresh(spark: SparkSession, root: str, warehouse: str, span: int = params.DEFAULT_SPAN,
-                      history_days: int = params.HISTORY_DAYS) -> dict:
-    """The scheduled job: ingest into ``warehouse``, then upsert cash and futures
-    features of the new days into ``warehouse/daily_features``."""
+                      sd_rolling: int = params.DEFAULT_SD_ROLLING) -> dict:
+    """The scheduled job: ingest into ``warehouse``, then bring the features of all days that the
+    new bars can change up to date in ``warehouse/daily_features``."""
     counts = bar_jobs.run_ingest(spark, root, warehouse)
-    start = bar_jobs.payload_as_of(read_table(spark, root, "bar_payloads"))
-    run_materialize(spark, spark.read.parquet(f"{warehouse}/cash_bars"),
-                    spark.read.parquet(f"{warehouse}/futures_bars"), read_table(spark, root, "instruments"),
-                    f"{warehouse}/daily_features", UNIVERSE_INCREMENTAL, insert_date=start,
-                    families=("cash", "futures"), span=span, history_days=history_days)
+    flagged = universe.resolve_scope(read_table(spark, root, "instruments"), "Default")
+    refresh_days(spark, warehouse, counts["changed"], flagged, span, sd_rolling)
     return counts
-

@@ -77,12 +77,26 @@ def contract_ladder(instruments: DataFrame, master: DataFrame, as_of: dt.date |
                       F.coalesce(F.col("token"), F.lit(0).cast("bigint")).alias("token"))
 
 
-def daily_ladders(instruments: DataFrame, master: DataFrame, days: list[dt.date]) -> DataFrame:
-    """The contract ladders of several days, each row with its day in ``as_of``."""
-    out = contract_ladder(instruments, master, "1900-01-01").where(F.lit(False)).withColumn("as_of", F.lit(None).cast("date"))
-    for day in days:
-        out = out.unionByName(contract_ladder(instruments, master, day).withColumn("as_of", F.lit(day)))
-    return out
+def contract_periods(instruments: DataFrame, master: DataFrame, depth: int = 3) -> DataFrame:
+    """The days on which each contract is a symbol's F1, F2 or F3.
+
+    An index contract is the nearest from the day after the expiry before it up to its own; the
+    next one from the expiry before that; and so on. So one table tells every bar's series by its
+    token and day, however many days there are. Returns ``token``, ``symbol``, ``fut_series``,
+    ``after`` (exclusive; NULL: always) and ``until`` (inclusive).
+    """
+    fut = contract_master_futures(master).where((F.col("instrument") == "FUTIDX") & F.col("symbol").isin(*params.LADDER_INDICES) & F.col("expiry").isNotNull())
+    w = Window.partitionBy("index").orderBy("expiry")
+    back = lambda n: F.lag("expiry", n).over(w) if n else F.col("expiry")
+    names = [F.struct(F.lit(f"F{n + 1}").alias("fut_series"), back(n + 1).alias("after"), back(n).alias("until")) for n in range(depth)]
+    periods = (fut.groupBy(F.col("symbol").alias("index"), "expiry").agg(F.expr("right(min(trading_symbol), 8)").alias("suffix"))
+               .select("index", "suffix", F.array(*names).alias("series")).select("index", "suffix", F.inline("series")).where("until is not null"))
+    named = instruments.where("fut_root != '0'").select("symbol", "fut_root", ladder_index(F.col("symbol")).alias("index")).join(periods, "index")
+    kind = F.when(F.col("symbol").isin(*params.LADDER_INDICES), "FUTIDX").otherwise("FUTSTK")
+    tokens = (master.where(F.col("instrument").isin(*FUTURES_INSTRUMENTS)).groupBy(F.col("instrument").alias("_kind"), "trading_symbol")
+              .agg(F.min("token").alias("token")))
+    return named.select("symbol", "fut_series", "after", "until", kind.alias("_kind"), F.concat("fut_root", "suffix").alias("trading_symbol")).join(
+        tokens, ["_kind", "trading_symbol"]).select("token", "symbol", "fut_series", "after", "until")
 
 
 def trim_symbol(df: DataFrame) -> DataFrame:

@@ -36,6 +36,10 @@ TABLES = {
                           "open <= 0 or high <= 0 or low <= 0 or close <= 0 or vwap < 0 or volume < 0 or cum_vol < 0"),
     "futures_bars": Declared(f"symbol string, ts timestamp_ntz, fut_series string, {_BAR}, coi bigint, oi bigint, received_at timestamp_ntz, trade_date date",
                              ("symbol", "ts", "fut_series"), "trade_date", "oi < 0 or volume < 0 or cum_vol < 0 or fut_series not in ('F1', 'F2', 'F3')"),
+    # futures that wait for their day's cash or nearest-series records, and what has landed of these
+    "held_futures": Declared(f"symbol string, ts timestamp_ntz, fut_series string, {_BAR}, coi bigint, oi bigint, received_at timestamp_ntz, trade_date date",
+                             ("symbol", "ts", "fut_series"), "trade_date"),
+    "landed_series": Declared("symbol string, series string, trade_date date", ("symbol", "series", "trade_date"), "trade_date"),
     "cash_eod": Declared(f"symbol string, series string, {_PRICES}, last double, prevclose double, tottrdqty bigint, tottrdval double, trade_date date, "
                          "totaltrades bigint, isin string, avg_price double, deliv_qty bigint, deliv_per double, month string", ("symbol", "trade_date"), "month"),
     "futures_eod": Declared(f"instrument string, symbol string, expiry_dt date, {_PRICES}, settle_pr double, contracts bigint, val_inlakh double, "

@@ -35,6 +35,17 @@ def universe_slice(instruments: DataFrame, start: int = 0, stop: int = 0) -> Dat
     return pos.select("symbol", "ordinal", "position")
 
 
+def list_slice(instruments: DataFrame, start: int = 0, stop: int = 0) -> DataFrame:
+    """The instruments from list position ``start`` up to ``stop``, all rows of the whole list
+    counted; a ``stop`` of 0 means the end. This is how a load is split or resumed."""
+    if start < 0 or stop < 0:
+        raise ValueError("start and stop must be >= 0")
+    if start == stop == 0:
+        return instruments
+    placed = global_positions(instruments, ["ordinal", "symbol"])
+    return placed.where((F.col("position") >= start) & (F.lit(stop == 0) | (F.col("position") < stop))).drop("position")
+
+
 def resolve_scope(instruments: DataFrame, scope: str | None) -> DataFrame:
     """Symbols a feature run covers.
 

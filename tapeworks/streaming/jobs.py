@@ -10,8 +10,6 @@ starts them again for the next landing.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +19,7 @@ from tapeworks.operators.bars import delivery_order
 from tapeworks.plans import bars as bar_jobs
 from tapeworks.plans import runs
 from tapeworks.sinks.first_arrival import apply_first_arrival
-from tapeworks.sinks.keyed import insert_ignore_table, table_exists, upsert_table
+from tapeworks.sources import universe
 
 CASH_KEYS = ["symbol", "ts"]
 FUTURES_KEYS = ["symbol", "ts", "fut_series"]
@@ -60,31 +58,12 @@ def run_bars_dedup_stream(spark: SparkSession, source_dir: str, schema: T.Struct
 
 # ---- streaming ingestion -----------------------------------------------------------------------
 
-def ingest_batch(spark: SparkSession, payloads: DataFrame, instruments: DataFrame, master: DataFrame,
-                 warehouse: str) -> dict:
-    """One batch of landed payloads into the bar tables and the wide archives."""
-    payloads = payloads.persist()
-    try:
-        rows = bar_jobs.payload_bars(payloads, instruments, master).withColumn("trade_date", F.to_date("ts"))
-        cash = rows.where(F.col("market") == "cash").drop("market", "fut_series", "coi", "oi")
-        fut = rows.where(F.col("market") == "futures").drop("market")
-        out = {
-            "cash_bars": insert_ignore_table(spark, f"{warehouse}/cash_bars", cash, CASH_KEYS, "trade_date"),
-            "futures_bars": insert_ignore_table(spark, f"{warehouse}/futures_bars", fut, FUTURES_KEYS,
-                                                "trade_date"),
-        }
-        bar_jobs.refresh_archive(spark, warehouse, rows)
-        return out
-    finally:
-        payloads.unpersist()
-
-
 def run_ingest_stream(spark: SparkSession, payload_dir: str, payload_schema: T.StructType,
                       instruments: DataFrame, master: DataFrame, warehouse: str, checkpoint: str,
                       max_files_per_trigger: int = 1) -> None:
     """Landed payload files, incrementally, into the bar tables and archives."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(spark, batch, instruments, master, warehouse)
+        bar_jobs.land_payloads(spark, batch, instruments, master, warehouse)
 
     _run(landed_files(spark, payload_dir, payload_schema, max_files_per_trigger), handle, checkpoint,
          "ingest_bars")
@@ -92,49 +71,16 @@ def run_ingest_stream(spark: SparkSession, payload_dir: str, payload_schema: T.S
 
 # ---- streaming refresh -------------------------------------------------------------------------
 
-def refresh_batch(spark: SparkSession, payloads: DataFrame, instruments: DataFrame, master: DataFrame,
-                  warehouse: str, span: int = params.DEFAULT_SPAN,
-                  history_days: int = params.HISTORY_DAYS) -> None:
-    """Ingest a batch, then upsert cash and futures features for its days.
-
-    Features cover the days from the batch's first day on, computed over
-    ``history_days`` of stored history before it.
-    """
-    payloads = payloads.persist()
-    try:
-        if payloads.isEmpty():
-            return
-        ingest_batch(spark, payloads, instruments, master, warehouse)
-        start = bar_jobs.payload_as_of(payloads)
-        feature_days(spark, warehouse, instruments, start, span, history_days)
-    finally:
-        payloads.unpersist()
-
-
-def feature_days(spark: SparkSession, warehouse: str, instruments: DataFrame, start: dt.date, span: int = params.DEFAULT_SPAN,
-                 history_days: int = params.HISTORY_DAYS) -> None:
-    """Upsert cash and futures features of the days from ``start`` into
-    ``warehouse/daily_features``, reading the warehouse's bar tables."""
-    if not table_exists(spark, f"{warehouse}/cash_bars"):
-        return
-    scope = runs.resolve_run_scope(instruments, runs.UNIVERSE_INCREMENTAL, insert_date=start, history_days=history_days)
-    cash_bars = spark.read.parquet(f"{warehouse}/cash_bars")
-    fut_path = f"{warehouse}/futures_bars"
-    fut_bars = spark.read.parquet(fut_path) if table_exists(spark, fut_path) else None
-    families = ("cash", "futures") if fut_bars is not None else ("cash",)
-    for name in families:
-        rows = runs.family_rows(name, cash_bars, fut_bars, None, scope, span)
-        upsert_table(spark, f"{warehouse}/daily_features", rows, runs.KEYS, "trade_date")
-
-
 def run_refresh_stream(spark: SparkSession, payload_dir: str, payload_schema: T.StructType,
                        instruments: DataFrame, master: DataFrame, warehouse: str, checkpoint: str,
-                       span: int = params.DEFAULT_SPAN, history_days: int = params.HISTORY_DAYS,
-                       max_files_per_trigger: int = 1) -> None:
-    """Available-now refresh: each micro-batch of landed payloads is ingested, then the
-    features of its days are upserted."""
+                       span: int = params.DEFAULT_SPAN, max_files_per_trigger: int = 1) -> None:
+    """Available-now refresh: each micro-batch of landed payloads is ingested, then the features
+    of the symbol-days that its bars can change are computed again."""
+    flagged = universe.resolve_scope(instruments, "Default")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(spark, batch, instruments, master, warehouse, span, history_days)
+        landed = bar_jobs.land_payloads(spark, batch, instruments, master, warehouse)
+        runs.refresh_days(spark, warehouse, landed["changed"], flagged, span)
 
     _run(landed_files(spark, payload_dir, payload_schema, max_files_per_trigger), handle, checkpoint,
          "daily_refresh")

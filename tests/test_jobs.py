@@ -267,7 +267,10 @@ def test_daily_job_starts_empty_and_can_be_rerun(spark, scratch, sf0001):
 def test_contracts_are_named_by_the_bars_own_day(spark, sf0001):
     inst, master = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("instruments", "contract_master"))
     expiry = contracts.expiry_ladder(master, "2024-03-01").agg(F.min("expiry")).first()[0]
-    days = [expiry, expiry + dt.timedelta(days=1)]
-    series = {(r["as_of"], r["token"]): r["fut_series"] for r in contracts.daily_ladders(inst, master, days).where("token != 0").collect()}
-    moved = [t for d, t in series if d == days[0] and series[d, t] == "F2"]
-    assert moved and all(series[days[1], t] == "F1" for t in moved)
+    periods = contracts.contract_periods(inst, master).collect()
+    seen = []
+    for day in (expiry, expiry + dt.timedelta(days=1), dt.date(1999, 1, 1), dt.date(2025, 11, 20)):
+        ladder = {(r["symbol"], r["fut_series"]): r["token"] for r in contracts.contract_ladder(inst, master, day).where("token != 0").collect()}
+        assert ladder == {(r["symbol"], r["fut_series"]): r["token"] for r in periods if r["until"] >= day and (r["after"] is None or r["after"] < day)}
+        seen.append(ladder)
+    assert seen[0] != seen[1] and len(seen[3]) < len(seen[0])
