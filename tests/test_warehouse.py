@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from tapeworks.operators import archive as arch
 from tapeworks.plans import bars, eod, replication
 from tapeworks.sinks.keyed import insert_ignore_table, read_stored, upsert_table
-from tapeworks.sources import archives, schemas
+from tapeworks.sources import archives, reports, schemas
 from tests.test_jobs import CASH_SCHEMA, FUT_SCHEMA, bar, rows_of
 
 DAY = dt.date(2024, 1, 2)
@@ -49,6 +51,35 @@ def test_landed_reports_load_once_and_are_logged(spark, scratch):
     assert log == [("u/cm02JAN2024bhav.csv", 2, 0, "loaded"), ("u/cm03JAN2024bhav.csv", 2, 1, "rejected")]
 
 
+def test_only_new_and_changed_files_are_opened(spark, scratch, sf0001, monkeypatch):
+    lines = spark.read.parquet(f"{sf0001}/report_files.parquet").where("path not like '%.zip'").orderBy("path", "line_no").collect()
+    texts = {}
+    for r in lines:
+        texts.setdefault(r["path"].rsplit("/", 1)[-1], []).append(r["text"] or "")
+    folder = Path(scratch, "in", "2024")
+    folder.mkdir(parents=True)
+    late, *names = sorted(texts)
+    for name in names:
+        (folder / name).write_text("\n".join(texts[name]))
+    with zipfile.ZipFile(folder / "BhavCopy_20240105_F_0000.csv.zip", "w") as z:  # made up, with a count written as 10.0 and one broken
+        z.writestr("x.csv", "TradDt,FinInstrmTp,TckrSymb,XpryDt,StrkPric,OptnTp,OpnPric,HghPric,LwPric,ClsPric,UndrlygPric,SttlmPric,OpnIntrst,ChngInOpnIntrst,TtlTradgVol,TtlTrfVal\n"
+                            "2024-01-05,STF,ZED,2024-01-25,,,1,2,1,2,1,2,5,1,10.0,99\n")
+    opened, read = [], reports.read_files
+    monkeypatch.setattr(reports, "read_files", lambda spark, paths: opened.append(len(paths)) or read(spark, paths))
+    out = eod.write_report_folder(spark, f"{scratch}/in", f"{scratch}/wh")
+    assert out["futures_eod"] > 0 < out["cash_eod"]
+    assert rows_of(read_stored(spark, f"{scratch}/wh/futures_eod").where("symbol = 'ZED'"), ["contracts"]) == [(10,)]
+    assert sum(eod.write_report_folder(spark, f"{scratch}/in", f"{scratch}/wh").values()) == 0
+    (folder / late).write_text("\n".join(texts[late]))
+    broken = next(n for n in names if n.startswith("cm"))
+    (folder / broken).write_text("\n".join([*texts[broken], texts[broken][1].replace("EQ", "XX").replace(".", "d")]))
+    eod.write_report_folder(spark, f"{scratch}/in", f"{scratch}/wh")
+    assert opened == [len(names) + 1, 0, 2]
+    log = eod.read_report_log(spark, f"{scratch}/wh")
+    assert log.count() == len(names) + 3
+    assert rows_of(log.where(F.col("path").endswith(broken)), ["action", "status"])[0] == ("changed", "rejected")
+
+
 def test_series_archives_restore_every_minute(spark, scratch):
     rows = [future("M&M", DAY, 0), future("M&M", DAY, 0, volume=20), future("M&M", DAY, 5, "F2", close=float("nan")), future("B-1", DAY, 9)]
     kept = arch.series_layout(spark.createDataFrame(rows, FUT_SCHEMA))
