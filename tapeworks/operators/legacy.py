@@ -2,11 +2,9 @@
 
 The bar-level baselines average a bar with up to ``span`` preceding bars of the same
 symbol, across day boundaries. A window over a symbol's whole history would put the
-hottest symbol's every bar into one task, so the trailing means are computed from
-exact prefix sums instead: each bar gets its position and running sums within the
-symbol (day offsets from a small per-day table plus a running sum within the day),
-and the value ``span + 1`` positions back is fetched with an equi-join on
-``(symbol, position)``, which spreads evenly over the cluster.
+hottest symbol's every bar into one task, so windows end at the day, and each day gets
+running sums over the bars just before it, however many days these come from. That is
+one small row by symbol and day; the bars are never joined to each other.
 
 All trailing means and their 4-decimal rounding are done in integer arithmetic, so
 ties round exactly (half up).
@@ -27,40 +25,34 @@ from tapeworks.operators.bars import clean_cash_bars
 RATIO_SCALE = 10_000  # ratios carry 4 decimals
 
 
-def with_prefix_sums(df: DataFrame, sums: dict[str, Column], keys=("symbol",), block: str = "trade_date",
-                     order: str = "ts") -> DataFrame:
-    """Adds ``position`` (from 0) and inclusive running sums ``run_<name>`` per symbol."""
-    keys = list(keys)
-    df = df.withColumns({f"_v_{n}": c for n, c in sums.items()})
-    per_block = df.groupBy(*keys, block).agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.sum(f"_v_{n}").alias(f"_b_{n}") for n in sums])
-    before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(
-        *keys, block,
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_off_rows"),
-        *[F.coalesce(F.sum(f"_b_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in sums])
-    inner = Window.partitionBy(*keys, block).orderBy(order)
-    running = inner.rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumns({
-        "_in_pos": F.row_number().over(inner) - 1,
-        **{f"_in_{n}": F.sum(f"_v_{n}").over(running) for n in sums},
-    })
-    df = df.join(offsets, [*keys, block], "inner")
-    return df.withColumns({
-        "position": (F.col("_off_rows") + F.col("_in_pos")).cast("bigint"),
-        **{f"run_{n}": F.col(f"_off_{n}") + F.col(f"_in_{n}") for n in sums},
-    }).drop("_off_rows", "_in_pos", *[f"_{p}_{n}" for n in sums for p in ("v", "off", "in")])
-
-
-def trailing_sums(df: DataFrame, names: list[str], span: int, keys=("symbol",)) -> DataFrame:
-    """Sums over positions ``p - span .. p`` from the running sums (``win_<name>``)."""
-    keys = list(keys)
-    lag = df.select(*keys, (F.col("position") + span + 1).alias("position"),
-                    *[F.col(f"run_{n}").alias(f"_lag_{n}") for n in names])
-    out = df.join(lag, [*keys, "position"], "left")
-    return out.withColumns({
-        f"win_{n}": F.col(f"run_{n}") - F.coalesce(F.col(f"_lag_{n}"), F.lit(0)) for n in names
-    }).drop(*[f"_lag_{n}" for n in names])
+def trailing_sums(df: DataFrame, values: dict[str, Column], span: int) -> DataFrame:
+    """Adds ``win_<name>``: the sum over each bar and the ``span`` bars of its symbol before it."""
+    day = ["symbol", "trade_date"]
+    names = {n: f"_v_{n}" for n in values}
+    within = Window.partitionBy(*day).orderBy("ts")
+    df = df.withColumns({names[n]: c for n, c in values.items()}).withColumns({
+        "_at": F.row_number().over(within), "_bars": F.count("*").over(Window.partitionBy(*day)),
+        **{f"_in_{n}": F.sum(c).over(within.rowsBetween(-span, 0)) for n, c in names.items()}})
+    # each day's last bars, newest first
+    tails = df.where(F.col("_bars") - F.col("_at") < span).groupBy(*day).agg(
+        F.max("_bars").alias("_bars"), F.reverse(F.array_sort(F.collect_list(F.struct("ts", *names.values())))).alias("tail"))
+    days = Window.partitionBy("symbol").orderBy("trade_date")
+    # counted in bars, the days that reach into the last span of them; mostly that is one
+    near = Window.partitionBy("symbol").orderBy("_end").rangeBetween(-(span - 1), 0)
+    tails = tails.withColumn("_end", F.sum("_bars").over(days))
+    tails = tails.withColumn("held", F.slice(F.flatten(F.reverse(F.collect_list("tail").over(near))), 1, span))
+
+    def running(name: str) -> Column:
+        """Sums over the newest 0, 1, 2, … of the bars held."""
+        start = F.array(F.lit(0).cast("bigint"))
+        return F.aggregate("held", start, lambda sums, bar: F.concat(sums, F.array(F.element_at(sums, -1) + bar[name].cast("bigint"))))
+
+    before = tails.select(*day, *[F.lag(running(c)).over(days).alias(f"_before_{n}") for n, c in names.items()])
+    df = df.join(before, day)
+    some = F.col(f"_before_{next(iter(names))}")
+    short = F.greatest(F.least(F.lit(span + 1) - F.col("_at"), F.size(some) - 1), F.lit(0))  # how many bars before today count
+    return df.withColumns({f"win_{n}": F.col(f"_in_{n}") + F.when(some.isNull(), 0).otherwise(F.get(f"_before_{n}", short)) for n in names}).drop(
+        "_at", "_bars", *names.values(), *[f"{p}_{n}" for n in names for p in ("_in", "_before")])
 
 
 def half_up_div(num: Column, den: Column) -> Column:
@@ -75,12 +67,10 @@ def half_up_div(num: Column, den: Column) -> Column:
 def bar_volume_sma(bars: DataFrame, span: int = params.DEFAULT_SPAN) -> DataFrame:
     """Cleaned cash bars with ``smavolume`` (mean volume of the bar and up to ``span``
     preceding bars of the symbol) and ``volume_ratio`` = volume / smavolume to 4
-    decimals, NULL when smavolume is 0. Keeps ``position`` and the scaled ratio
-    ``_r4`` (ratio times 10,000) for the smoothed ratios built on it."""
-    clean = clean_cash_bars(bars)
-    df = with_prefix_sums(clean, {"vol": F.col("volume")})
-    df = trailing_sums(df, ["vol"], span)
-    n = F.least(F.col("position"), F.lit(span)) + 1
+    decimals, NULL when smavolume is 0. Keeps the scaled ratio ``_r4`` (ratio times
+    10,000) for the smoothed ratios built on it."""
+    df = trailing_sums(clean_cash_bars(bars), {"vol": F.col("volume"), "n": F.lit(1)}, span)
+    n = F.col("win_n")
     df = df.withColumns({
         "_n": n,
         "smavolume": F.col("win_vol").cast("double") / n,
@@ -94,10 +84,7 @@ def smoothed_ratio(df: DataFrame, span: int = params.DEFAULT_SPAN, k: Decimal =
                    name: str = "smavol_ratio") -> DataFrame:
     """``round(k * mean of non-NULL volume_ratio over the bar and up to span preceding
     bars, 4)`` as ``name`` (scaled value in ``_<name>4``)."""
-    df = with_prefix_sums(df.drop("position", "run_vol", "win_vol"),
-                          {"r": F.coalesce(F.col("_r4"), F.lit(0)),
-                           "rn": F.when(F.col("_r4").isNotNull(), F.lit(1)).otherwise(F.lit(0))})
-    df = trailing_sums(df, ["r", "rn"], span)
+    df = trailing_sums(df, {"r": F.coalesce("_r4", F.lit(0)), "rn": F.col("_r4").isNotNull().cast("int")}, span)
     kn, kd = fraction(k)
     scaled = F.when(F.col("win_rn") > 0,
                     half_up_div(F.col("win_r") * kn, F.col("win_rn") * kd))
