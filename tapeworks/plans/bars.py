@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tapeworks.operators import archive as arch
 from tapeworks.operators import bars as bar_ops
@@ -229,10 +228,7 @@ def append_archive(spark: SparkSession, path: str, pull: DataFrame) -> int:
     """Append a wide pull to the per-symbol archives at ``path``, days after each
     symbol's latest archived day only; resumes after a stop from that day."""
     if table_exists(spark, path):
-        # Files hold every column but the symbol, which names the folder.
-        schema = T.StructType([f for f in pull.schema.fields if f.name != "symbol"]
-                              + [T.StructField("symbol", T.StringType())])
-        stored = spark.read.option("header", True).schema(schema).csv(path)
+        stored = archives.read_lines(spark, path).withColumnRenamed("ts", "dt")
         new = arch.append_new_days(stored, pull, ts="dt")
     else:
         new = pull

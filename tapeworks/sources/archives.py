@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapeworks import params
+from tapeworks.functions.times import read_time
 
 # Bar values of the archive layout and their types in the bar tables.
 CASH_VALUE_TYPES = {
@@ -45,12 +46,36 @@ def _text_schema() -> T.StructType:
     return T.StructType(fields + [T.StructField("symbol", T.StringType())])
 
 
+def archived_time(column: str = "dt") -> Column:
+    """An archive line's time, in whatever form that year's archives have it; NULL if unreadable."""
+    return F.coalesce(F.col(column).try_cast("timestamp_ntz"), read_time(F.col(column)))
+
+
+def read_lines(spark: SparkSession, path: str, column: str = "dt") -> DataFrame:
+    """Every line of the CSV archives below ``path``: ``file_name``, ``symbol``, the time as text and as read.
+
+    The symbol names the folder, as :func:`tapeworks.plans.bars.write_archive` has it. Lines
+    whose time can't be read stay, with ``ts`` NULL.
+    """
+    text = T.StructType([T.StructField(c, T.StringType()) for c in spark.read.option("header", True).csv(path).columns])
+    lines = spark.read.option("header", True).schema(text).csv(path)  # a folder named like a number stays a string
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), "symbol",
+                        F.col(column).alias("text"), archived_time(column).alias("ts"))
+
+
+def archive_dates(lines: DataFrame) -> DataFrame:
+    """Each archive's lines, those without a readable time, and its first and latest date."""
+    day = F.to_date("ts")
+    return lines.groupBy("symbol").agg(F.count("*").alias("lines"), F.count_if(F.col("ts").isNull()).alias("unread"),
+                                       F.min(day).alias("first_date"), F.max(day).alias("latest_date"))
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The typed wide archive: ``symbol``, ``dt``, ``date``, ``time``, cash values and
     the three series' values, plus ``received_at`` from the file's modification time."""
     raw = spark.read.option("header", True).schema(_text_schema()).csv(path)
     typed: dict[str, Column] = {
-        "dt": F.col("dt").try_cast("timestamp_ntz"),
+        "dt": archived_time(),
         "date": F.col("date").try_cast("date"),
         **{c: F.col(c).try_cast(t) for c, t in CASH_VALUE_TYPES.items()},
     }
@@ -71,7 +96,7 @@ def read_series_archive(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "file_name"]])
     raw = spark.read.option("header", True).schema(schema).csv(path)
     return raw.select(
-        "symbol", F.col("dt").try_cast("timestamp_ntz").alias("ts"), "fut_series",
+        "symbol", archived_time().alias("ts"), "fut_series",
         *[F.col(c).try_cast(t).alias(c) for c, t in FUTURES_VALUE_TYPES.items()],
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"))
 
