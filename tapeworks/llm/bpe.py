@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -18,6 +18,8 @@ from tapeworks.llm.words import slices, text_bytes
 
 #: How texts are cut before any merge; the pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Bytes from which a piece is merged on its own.
+LONG_PIECE = 1000
 #: Distinct pieces that a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
@@ -111,6 +113,47 @@ def replay_merges(pieces: list[bytes], merges: Merges) -> tuple[np.ndarray, np.n
     return row[there].astype(np.int32), np.concatenate([[0], np.cumsum(np.bincount(piece[there], minlength=len(pieces)))])
 
 
+def merge_one(piece: bytes, merges: Merges, table: dict[int, int]) -> np.ndarray:
+    """The token numbers of one piece, however long; ``table`` has the merges by pair.
+
+    A heap holds all pairs that can merge, by rank and then place. So the work grows with the
+    piece's length and hardly faster, where :func:`replay_merges` would pass over all places of a
+    merge once for each of them.
+    """
+    row = merges.single[np.frombuffer(piece, np.uint8)].tolist()
+    size = len(row)
+    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    waiting = [(table[pair], i) for i in range(size - 1) if (pair := row[i] << 32 | row[i + 1]) in table]
+    heapify(waiting)
+    while waiting:
+        rank, left = heappop(waiting)
+        right = after[left]
+        if row[left] < 0 or right >= size or table.get(row[left] << 32 | row[right]) != rank:
+            continue  # an earlier merge took a symbol
+        row[left], row[right] = rank, -1
+        after[left] = beyond = after[right]
+        if beyond < size:
+            before[beyond] = left
+        for start in (before[left], left):
+            if start >= 0 and after[start] < size and (new := table.get(row[start] << 32 | row[after[start]])) is not None:
+                heappush(waiting, (new, start))
+    tokens = np.array(row, np.int32)
+    return tokens[tokens >= 0]
+
+
+def merge_all(pieces: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`replay_merges`, with long pieces merged each on its own."""
+    long = [i for i, p in enumerate(pieces) if len(p) >= LONG_PIECE]
+    tokens, first = replay_merges([p if len(p) < LONG_PIECE else b"" for p in pieces], merges)
+    if not long:
+        return tokens, first
+    table = dict(zip(merges.pairs.tolist(), merges.ranks.tolist(), strict=True))
+    parts = np.split(tokens, first[1:-1])
+    for i in long:
+        parts[i] = merge_one(pieces[i], merges, table)
+    return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+
+
 def _ragged(values: np.ndarray, first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The chosen runs of ``values`` end to end, and their lengths."""
     lengths = first[chosen + 1] - first[chosen]
@@ -141,7 +184,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
                 new = list(set(chain.from_iterable(pieces)).difference(known))
                 raw = [p.encode() for p in new]
                 split_up = [r not in whole for r in raw]  # a piece that is a token stays one
-                more, begins = replay_merges([r for r, s in zip(raw, split_up, strict=True) if s], merges)
+                more, begins = merge_all([r for r, s in zip(raw, split_up, strict=True) if s], merges)
                 ones = np.array([whole[r] for r, s in zip(raw, split_up, strict=True) if not s], np.int32)
                 order = [p for p, s in zip(new, split_up, strict=True) if s] + [p for p, s in zip(new, split_up, strict=True) if not s]
                 known.update(zip(order, range(len(known), len(known) + len(order)), strict=True))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import tiktoken
 
@@ -25,7 +26,7 @@ def test_tokens_equal_the_library(odd_docs, no_docs, spark):
     assert bpe.encode(no_docs, ranks).count() == 0
 
 
-def test_merges_equal_one_word_at_a_time():
+def test_merges_equal_one_word_at_a_time(monkeypatch):
     draw = random.Random(2)
     tokens = [bytes([c]) for c in b"abc"] + list({bytes(draw.choices(b"abc", k=n)) for n in (2, 2, 2, 2, 3, 3, 3, 4, 4, 5) for _ in range(3)})
     ranks = {t: i for i, t in enumerate(tokens)}
@@ -38,8 +39,22 @@ def test_merges_equal_one_word_at_a_time():
         return [ranks[p] for p in parts]
 
     words = [bytes(draw.choices(b"abc", k=draw.randrange(1, 12))) for _ in range(400)]
-    tokens, first = bpe.replay_merges(words, bpe.merges_of(ranks))
-    assert [tokens[a:b].tolist() for a, b in zip(first[:-1], first[1:], strict=True)] == [alone(w) for w in words]
+    for longest in (1, 6, 1000):  # all, some or none merged one by one
+        monkeypatch.setattr(bpe, "LONG_PIECE", longest)
+        tokens, first = bpe.merge_all(words, bpe.merges_of(ranks))
+        assert [tokens[a:b].tolist() for a, b in zip(first[:-1], first[1:], strict=True)] == [alone(w) for w in words]
+
+
+def test_very_long_words_take_seconds(spark):
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    draw = random.Random(5)
+    texts = ["x" * 1_000_000, "".join(draw.choices("etaoinshr", k=300_000)), "".join(draw.choices("etaoinshr", k=3000)) + " end"]
+    start = time.monotonic()
+    rows = bpe.decode(bpe.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), ranks), ranks).collect()
+    assert time.monotonic() - start < 60
+    assert [bytes(r["decoded"]).decode() for r in sorted(rows)] == texts
+    assert next(list(r["ids"]) for r in rows if r["doc_id"] == 2) == library.encode_ordinary(texts[2])
 
 
 def test_pseudonyms_keep_format_and_links(spark, odd_docs, no_docs):
