@@ -20,8 +20,8 @@ from tapeworks.llm.words import slices, text_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes from which a piece is merged on its own.
 LONG_PIECE = 1000
-#: Distinct pieces that a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Distinct pieces that a worker remembers before it starts afresh.
+REMEMBERED = 500_000
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -161,56 +161,85 @@ def _ragged(values: np.ndarray, first: np.ndarray, chosen: np.ndarray) -> tuple[
     return values[np.arange(lengths.sum()) + np.repeat(first[chosen] - ends + lengths, lengths)], lengths
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+class Known:
+    """The tokens of pieces met before."""
+
+    def __init__(self):
+        self.forget()
+
+    def forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.tokens, self.first = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def learn(self, pieces: list[str], whole: dict[bytes, int], merges: Merges) -> None:
+        """Work out the tokens of pieces that are new; one that is a token stays one."""
+        raw = [p.encode() for p in pieces]
+        tokens, first = merge_all([b"" if r in whole else r for r in raw], merges)
+        ready = np.array([whole.get(r, -1) for r in raw], np.int32)
+        alone = np.flatnonzero(ready >= 0)
+        tokens = np.insert(tokens, first[alone], ready[alone])
+        ends = np.cumsum(np.diff(first) + (ready >= 0))
+        self.places.update(zip(pieces, range(len(self.places), len(self.places) + len(pieces)), strict=True))
+        self.first = np.concatenate([self.first, len(self.tokens) + ends])
+        self.tokens = np.concatenate([self.tokens, tokens])
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, back: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (array of token numbers) of every text, without special tokens.
 
-    Pieces that the pattern finds are encoded separately, each distinct one once. Null and
-    empty texts have no tokens. The rank table is sent to every task; it is as large as the
-    vocabulary, whatever the corpus. Other columns are ignored.
+    Pieces that the pattern finds are encoded separately, each distinct one once as long as the
+    worker remembers it. Null and empty texts have no tokens. The rank table is sent to every
+    task; it is as large as the vocabulary, whatever the corpus. With ``back``, ``decoded`` has
+    what :func:`decode` makes of the numbers, without another pass. Other columns are ignored.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((ranks, merges_of(ranks)))
+    # tasks of one worker share what they learned
+    sent = docs.sparkSession.sparkContext.broadcast((ranks, merges_of(ranks), names_of(ranks) if back else None, Known()))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole, merges = sent.value
+        whole, merges, names, known = sent.value
         find = regex.compile(pattern).findall
-        known: dict[str, int] = {}  # where a piece's tokens are
-        tokens, first = np.zeros(0, np.int32), np.zeros(1, np.int64)
         for batch in batches:
             texts = text_bytes(batch)
             for part in slices(texts, 1 << 22):
                 pieces = [find(t.decode()) if t else [] for t in texts[part]]
-                if len(known) > REMEMBERED:
-                    known, tokens, first = {}, tokens[:0], first[:1]
-                new = list(set(chain.from_iterable(pieces)).difference(known))
-                raw = [p.encode() for p in new]
-                split_up = [r not in whole for r in raw]  # a piece that is a token stays one
-                more, begins = merge_all([r for r, s in zip(raw, split_up, strict=True) if s], merges)
-                ones = np.array([whole[r] for r, s in zip(raw, split_up, strict=True) if not s], np.int32)
-                order = [p for p, s in zip(new, split_up, strict=True) if s] + [p for p, s in zip(new, split_up, strict=True) if not s]
-                known.update(zip(order, range(len(known), len(known) + len(order)), strict=True))
-                first = np.concatenate([first, len(tokens) + begins[1:], len(tokens) + len(more) + np.arange(1, len(ones) + 1)])
-                tokens = np.concatenate([tokens, more, ones])
+                if len(known.places) > REMEMBERED:
+                    known.forget()
+                if new := list(set(chain.from_iterable(pieces)).difference(known.places)):
+                    known.learn(new, whole, merges)
                 counts = np.array([len(p) for p in pieces])
-                chosen = np.fromiter(map(known.__getitem__, chain.from_iterable(pieces)), np.int64, counts.sum())
-                ids, lengths = _ragged(tokens, first, chosen)
+                chosen = np.fromiter(map(known.places.__getitem__, chain.from_iterable(pieces)), np.int64, counts.sum())
+                del pieces
+                ids, lengths = _ragged(known.tokens, known.first, chosen)
                 ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
-                lists = pa.ListArray.from_arrays(ends.astype(np.int32), ids)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], lists], ["doc_id", "ids"])
+                columns = [batch.column("doc_id")[part], pa.ListArray.from_arrays(ends.astype(np.int32), ids)]
+                if back:
+                    columns.append(pa.array(_texts(ids, ends, names), pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"][:len(columns)])
+
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(encoded, "doc_id long, ids array<int>" + ", decoded binary" * back)
+
+
+def names_of(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of each token, by its number."""
+    names = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        names[rank] = token
+    return names
+
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(encoded, "doc_id long, ids array<int>")
+def _texts(ids: np.ndarray, ends: np.ndarray, names: list[bytes]) -> list[bytes]:
+    return [b"".join(map(names.__getitem__, ids[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``tokens`` with ``decoded``, the bytes that each row's ``ids`` stand for (null for null)."""
-    table = tokens.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    table = tokens.sparkSession.sparkContext.broadcast(names_of(ranks))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema) + ", decoded binary"
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
-            flat, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-            texts = [b"".join(map(table.value.__getitem__, flat[a:b].tolist())) if ids[i].is_valid else None
-                     for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+            texts = _texts(ids.values.to_numpy(), ids.offsets.to_numpy(), table.value)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary(), mask=ids.is_null().to_numpy(zero_copy_only=False))], [*batch.schema.names, "decoded"])
 
     return tokens.mapInArrow(decoded, schema)

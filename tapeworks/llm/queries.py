@@ -32,8 +32,7 @@ def simhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def bpe_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Every document's token count, and digests of its token numbers and of their decoding."""
-    ranks = bpe.read_ranks(rank_file())
-    tokens = bpe.decode(bpe.encode(read_table(spark, root, "documents"), ranks), ranks)
+    tokens = bpe.encode(read_table(spark, root, "documents"), bpe.read_ranks(rank_file()), back=True)
     numbers = F.array_join(F.col("ids").cast("array<string>"), " ")
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                          F.sha2(numbers.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -23,7 +23,10 @@ def test_tokens_equal_the_library(odd_docs, no_docs, spark):
     rows = bpe.decode(bpe.encode(docs, ranks), ranks).collect()
     assert [list(r["ids"]) for r in rows] == [library.encode_ordinary(t) for t in texts]
     assert [bytes(r["decoded"]).decode() for r in rows] == texts
+    assert sorted(map(repr, bpe.encode(docs, ranks, back=True).collect())) == sorted(map(repr, rows))
     assert bpe.encode(no_docs, ranks).count() == 0
+    nothing = spark.createDataFrame([(1, None), (2, [])], "doc_id long, ids array<int>")
+    assert [r["decoded"] for r in bpe.decode(nothing, ranks).orderBy("doc_id").collect()] == [None, b""]
 
 
 def test_merges_equal_one_word_at_a_time(monkeypatch):
