@@ -39,8 +39,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents' token numbers, and a digest of the bytes that these decode to."""
-    ranks = bpe.read_ranks(queries.rank_file())
-    tokens = bpe.decode(bpe.encode(docs, ranks), ranks)
+    tokens = bpe.encode(docs, bpe.read_ranks(queries.rank_file()), back=True)
     return tokens.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
