@@ -262,7 +262,9 @@ def daily_refresh(spark: SparkSession, root: str, span: int = params.DEFAULT_SPA
     The new bars join the stored ones. Features are computed for the days from the new bars'
     first one on: cash features of the flagged universe, futures features of all symbols.
     """
-    new = bar_jobs.ingest_bars(spark, root)
+    path = scratch_path(spark, "new-bars")
+    bar_jobs.ingest_bars(spark, root).write.parquet(path)  # a pull is parsed once for both markets
+    new = spark.read.parquet(path)
     start = new.agg(F.min(F.to_date("ts"))).first()[0] or latest_trading_day(spark, root) + dt.timedelta(days=1)
     flagged = universe.resolve_scope(read_table(spark, root, "instruments"), "Default")
     table = empty_table(spark)

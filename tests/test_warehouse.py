@@ -51,6 +51,15 @@ def test_landed_reports_load_once_and_are_logged(spark, scratch):
     assert log == [("u/cm02JAN2024bhav.csv", 2, 0, "loaded"), ("u/cm03JAN2024bhav.csv", 2, 1, "rejected")]
 
 
+def test_every_load_of_a_category_is_logged(spark, scratch, sf0001):
+    for category in ("cash", "delivery"):
+        assert eod.write_eod(spark, sf0001, category, f"{scratch}/{category}") > 0
+        assert eod.write_eod(spark, sf0001, category, f"{scratch}/{category}") == 0
+    log = spark.read.parquet(f"{scratch}/cash_log")
+    want = rows_of(eod.eod_file_load_log(spark, sf0001))
+    assert rows_of(log.drop("run_at").distinct()) == want and log.count() == 2 * len(want)
+
+
 def test_only_new_and_changed_files_are_opened(spark, scratch, sf0001, monkeypatch):
     lines = spark.read.parquet(f"{sf0001}/report_files.parquet").where("path not like '%.zip'").orderBy("path", "line_no").collect()
     texts = {}
