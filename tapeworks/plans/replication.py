@@ -66,10 +66,11 @@ def replica(rows: DataFrame, spec: TableSpec, start: dt.date | str | None = None
     if action not in ACTIONS:
         raise ValueError(f"unknown replication action {action!r}; use one of {ACTIONS}")
     day = F.to_date(spec.date_col)
+    kind = rows.schema[spec.date_col].dataType  # bounds on the stored column reach the scan
     if start is not None:
-        rows = rows.where(day >= F.lit(start).cast("date"))
+        rows = rows.where(F.col(spec.date_col) >= F.lit(start).cast("date").cast(kind))
     if end is not None:
-        rows = rows.where(day <= F.lit(end).cast("date"))
+        rows = rows.where(F.col(spec.date_col) < F.date_add(F.lit(end).cast("date"), 1).cast(kind))
     if symbols is not None:
         rows = rows.where(F.col(spec.symbol_col).isin(list(symbols)))
     if "received_at" in rows.columns:

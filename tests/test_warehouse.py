@@ -124,3 +124,14 @@ def test_replacing_overwrites_what_the_target_has(spark, scratch):
         replication.write_replication(spark, f"{scratch}/{folder}", f"{scratch}/copy", ["cash_bars"], action=action)
         volumes.append(rows_of(read_stored(spark, f"{scratch}/copy/cash_bars"), ["nse_symbol", "volume"]))
     assert volumes == [[("A", 10)], [("A", 10)], [("A", 30)]]
+
+
+def test_replicated_dates_include_both_ends(spark, sf0001):
+    for table, column in (("cash_bars", "ts"), ("cash_eod", "trade_date")):
+        rows = replication.replicate_tables(spark, sf0001, [table])
+        days = sorted(r[0] for r in rows.select("trade_day").distinct().collect())
+        part = replication.replicate_tables(spark, sf0001, [table], days[1], days[-2])
+        assert sorted(r[0] for r in part.select("trade_day").distinct().collect()) == days[1:-1]
+        assert part.count() == rows.where(F.col("trade_day").between(days[1], days[-2])).count()
+        if column == "ts":
+            assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in part._jdf.queryExecution().toString()
