@@ -7,15 +7,17 @@ the failure arc's ``strength / (of + strength)``: ``n`` counts the word after th
 ``of`` the context, and ``shorter`` is the word's weight after the next shorter context. The
 probabilities of all words after a context add up to 1.
 
-The automaton has every n-gram of the corpus, so no machine holds it. Its counts are dealt out
-by n-gram, and texts are read in blocks: a block asks for the counts of its n-grams, each once,
-and tells how often it adds to them. The answers come back to the block, which reads its texts.
+The automaton of the whole corpus fits on no machine. Its counts are dealt out by n-gram, and
+texts are read in blocks: a block asks for the counts of its n-grams, each once, and tells how
+often it adds to them. From the answers it builds the states and arcs that its own texts can
+reach, and reads each text once from left to right.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,11 @@ START_WORD = np.uint64(1)
 BLOCK = 1 << 23
 #: Different words that a task counts before it hands them on.
 COUNTED = 8_000_000
+#: A phrase's key has so many bits more than the number of the corpus's bytes. There are fewer
+#: phrases than bytes, so less than one phrase in 2**16 is taken for another.
+SPARE_BITS = 16
+#: Words that are read in one go. A longer text is read in several runs side by side.
+RUN = 256
 
 #: A block's message to a part: keys and counts of n-grams. Its texts travel as a message without keys.
 MESSAGE = pa.schema([("place", pa.int64()), ("block", pa.int64()), ("part", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()), ("texts", pa.binary())])
@@ -92,37 +99,52 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def shorten(grams: np.ndarray, bits: int) -> np.ndarray:
+    """N-grams' keys, those of phrases with so many bits, and above them words with all but one."""
+    return np.concatenate([grams[:1] | np.uint64(2**63), grams[1:] >> np.uint64(64 - bits)])
+
+
+def deal(keys: np.ndarray, parts: int, bits: int) -> list[np.ndarray]:
+    """For each part, the places of its keys; both phrases and words are dealt out evenly."""
+    middle = int(np.searchsorted(keys, np.uint64(2**63)))
+    cuts = []
+    for a, b, low, span in ((0, middle, 0, 2**bits), (middle, len(keys), 2**63, 2**63)):
+        ends = np.array([low + i * (span // parts + 1) for i in range(1, parts)], np.uint64)
+        cuts.append(np.split(np.arange(a, b), np.searchsorted(keys[a:b], ends)))
+    return [np.concatenate(c) for c in zip(*cuts, strict=True)]
+
+
 def pack(numbers: np.ndarray) -> bytes:
-    """64-bit numbers so that small ones compress well: all first bytes, then all second ones, and so on."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers, compressed: all first bytes, then all second ones, and so on."""
+    return len(numbers).to_bytes(8, "little") + pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The numbers given to :func:`pack`, as unsigned ones."""
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    planes = pa.decompress(packed[8:], 8 * int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def ask(rows: list[tuple], parts: int, seed: tuple) -> pa.RecordBatch:
+def ask(rows: list[tuple], parts: int, bits: int, seed: tuple) -> pa.RecordBatch:
     """A block's messages: to each part that counts some of its n-grams, and one with the block's texts.
 
-    ``rows`` are (id, text, learned, scored). The block's number comes from its n-grams, so that
-    a task that runs again and gets other texts can't mix its messages with those of the first.
+    ``rows`` are (id, text, learned, scored), ``bits`` those of a phrase's key. The block's number
+    comes from its n-grams, so that a task that runs again and gets other texts can't mix its
+    messages with those of the first.
     """
     ids, texts, learned, scored = map(list, zip(*rows, strict=True))
     held = pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(texts, pa.binary()), pa.array(scored)], ["doc_id", "text", "scored"])
-    with pa.ipc.new_stream(sink := pa.BufferOutputStream(), held.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+    with pa.ipc.new_stream(sink := pa.BufferOutputStream(), held.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as stream:
         stream.write_batch(held)
     tokens, first = tokens_of(texts)
-    grams = grams_of(tokens, first)
+    grams = shorten(grams_of(tokens, first), bits)
     keys, _ = np.unique(grams, return_counts=True)  # without counts it hashes, which is ten times slower here
     own, n = np.unique(grams[:, np.repeat(learned, np.diff(first))], return_counts=True)
     counts = np.zeros(len(keys), np.uint64)
     counts[np.searchsorted(keys, own)] = n
     block = int.from_bytes(hashlib.blake2b(repr((seed, ids)).encode() + keys.tobytes(), digest_size=8).digest(), "little", signed=True)
-    width = 2**64 // parts + 1
-    ends = [0, *np.searchsorted(keys, np.array([i * width for i in range(1, parts)], np.uint64)).tolist(), len(keys)]
-    sent = [(i, block, i, pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(counts[a:b]), None)
-            for i, (a, b) in enumerate(zip(ends, ends[1:], strict=False)) if b > a]
+    sent = [(i, block, i, pack(np.diff(keys[at], prepend=np.uint64(0))), pack(counts[at]), None)
+            for i, at in enumerate(deal(keys, parts, bits)) if len(at)]
     return batch_of([*sent, (block % parts, block, len(sent), None, None, sink.getvalue().to_pybytes())])
 
 
@@ -134,7 +156,7 @@ def batch_of(messages: list[tuple]) -> pa.RecordBatch:
 def answer(messages: pa.Table) -> pa.Table:
     """All messages to one part, with the corpus's counts in place of each block's keys and own counts."""
     rows = list(zip(*(messages.column(c).to_pylist() for c in MESSAGE.names), strict=True))
-    asked = [r for r in rows if r[3] is not None]
+    asked = [r for r in rows if r[5] is None]
     if asked:
         keys = [np.cumsum(unpack(r[3]), dtype=np.uint64) for r in asked]
         _, same = np.unique(np.concatenate(keys), return_inverse=True)
@@ -144,19 +166,88 @@ def answer(messages: pa.Table) -> pa.Table:
     return pa.Table.from_batches([batch_of(asked + [r for r in rows if r[5] is not None])])
 
 
-def read(counts: np.ndarray, first: np.ndarray, tokens: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's probability alone, and after the words before it.
+class Automaton(NamedTuple):
+    """States are numbers: those of the n-grams that they stand for, then ``root``, then the starts of texts.
+
+    An arc's code is ``state * root + word``; codes are in order.
+    """
+
+    root: int
+    codes: np.ndarray
+    weights: np.ndarray
+    targets: np.ndarray
+    costs: np.ndarray  # of each state's failure arc
+    shorter: np.ndarray  # where that leads
+
 
-    ``counts`` has the corpus's count of the n-gram of each length that ends at each word. A
-    context occurs as often as the n-gram that it is; before a text's first word, once a text.
+def build(place: np.ndarray, counts: np.ndarray, first: np.ndarray, alone: np.ndarray) -> Automaton:
+    """The states and arcs that some texts can reach.
+
+    ``place`` has, for each length, the number of the n-gram that ends at each word; ``counts``
+    the corpus's count of each n-gram; ``alone`` each one's probability if it is a single word.
+    """
+    root = len(counts)
+    starts = np.zeros(place.shape[1], bool)
+    starts[first[:-1]] = True
+    texts = counts[place[0][first[1] - 1]]  # each has one end
+    chance = alone.copy()
+    shorter = np.full(root + ORDER, root)
+    shorter[root + 1:] = np.arange(root, root + ORDER - 1)
+    costs = np.zeros(root + ORDER)
+    costs[root + 1:] = [np.log10(k / (texts + k)) for k in STRENGTHS]
+    arcs = []
+    for n in range(ORDER):
+        somewhere = np.full(root, -1)
+        somewhere[place[n]] = np.arange(place.shape[1])
+        grams = np.flatnonzero((somewhere >= 0) & ((counts > 0) | (n == 0)))
+        at = somewhere[grams]
+        context = np.full(len(grams), root)
+        if n:
+            context = np.where(starts[at], root + n, place[n - 1][at - 1])
+            of = np.where(starts[at], texts, counts[np.minimum(context, root - 1)])
+            chance[grams] = (counts[grams] + STRENGTHS[n - 1] * chance[place[n - 1][at]]) / (of + STRENGTHS[n - 1])
+        if n < ORDER - 1:
+            shorter[grams] = place[n - 1][at] if n else root
+            costs[grams] = np.log10(STRENGTHS[n] / (counts[grams] + STRENGTHS[n]))
+        target = np.where(counts[grams] > 0, grams, root) if n < ORDER - 1 else place[n - 1][at]
+        arcs.append((context * root + place[0][at], np.log10(chance[grams]), target))
+    codes, weights, targets = map(np.concatenate, zip(*arcs, strict=True))
+    order = np.argsort(codes)
+    return Automaton(root, codes[order], weights[order], targets[order], costs, shorter)
+
+
+def traverse(automaton: Automaton, words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each text's log10 probability: every word follows an arc, after failure arcs where its state has none.
+
+    Texts are read side by side, long ones in runs. A state depends on the last words alone, so
+    a run that starts within a text reads these first, without adding up.
     """
-    alone = chance = (counts[0] + 0.5) / (tokens + 0.5 * (distinct + 1))
-    starts, ends = first[:-1], first[1:] - 1
-    for length, strength in enumerate(STRENGTHS, 1):
-        of = np.concatenate([[0], counts[length - 1][:-1]])
-        of[starts] = counts[0][ends]
-        chance = (counts[length] + strength * chance) / (of + strength)
-    return alone, chance
+    root, codes, weights, targets, costs, shorter = automaton
+    runs = -(-np.diff(first) // RUN)
+    text = np.repeat(np.arange(len(runs)), runs)
+    begin = first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs)) * RUN
+    lead = np.where(begin > first[text], ORDER - 1, 0)
+    size = np.minimum(begin + RUN, first[text + 1]) - begin + lead
+    order = np.argsort(-size, kind="stable")
+    text, begin, lead, size = text[order], (begin - lead)[order], lead[order], size[order]
+    state = np.where(lead > 0, root, root + ORDER - 1)
+    total = np.zeros(len(text))
+    for step in range(size[0] if len(size) else 0):
+        reading = np.searchsorted(-size, -step)  # the longest runs come first
+        word = words[begin[:reading] + step]
+        gained = np.zeros(reading)
+        left = np.arange(reading)
+        while len(left):
+            code = state[left] * root + word[left]
+            arc = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
+            there = codes[arc] == code
+            found, arc, left = left[there], arc[there], left[~there]
+            gained[found] += weights[arc]
+            state[found] = targets[arc]
+            gained[left] += costs[state[left]]
+            state[left] = shorter[state[left]]
+        total[:reading] += np.where(lead[:reading] <= step, gained, 0)
+    return np.bincount(text, total, len(runs))
 
 
 def score(docs: DataFrame, training: DataFrame | Column) -> DataFrame:
@@ -176,7 +267,9 @@ def score(docs: DataFrame, training: DataFrame | Column) -> DataFrame:
         rows = docs.select(*columns, F.lit(False).alias("learned"), F.lit(True).alias("scored")).unionAll(
             training.select(*columns, F.lit(True), F.lit(False)))
     tokens, distinct = count_words(rows.where("learned")).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK
+    size_of_all = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size_of_all // BLOCK
+    bits = min(62, SPARE_BITS + size_of_all.bit_length())
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, blocks = [], 0, 0
@@ -185,12 +278,12 @@ def score(docs: DataFrame, training: DataFrame | Column) -> DataFrame:
             ids, learned, scored = (batch.column(c).to_pylist() for c in ("doc_id", "learned", "scored"))
             for row in zip(ids, text_bytes(batch), learned, scored, strict=True):
                 if held and size + len(row[1] or b"") >= BLOCK:
-                    yield ask(held, parts, (task, blocks))
+                    yield ask(held, parts, bits, (task, blocks))
                     held, size, blocks = [], 0, blocks + 1
                 held.append(row)
                 size += len(row[1] or b"") + 1
         if held:
-            yield ask(held, parts, (task, blocks))
+            yield ask(held, parts, bits, (task, blocks))
 
     def answered(messages: pa.Table) -> pa.Table:
         rows = sorted(zip(*(messages.column(c).to_pylist() for c in ("part", "counts", "texts")), strict=True), key=lambda r: (r[2] is not None, r[0]))
@@ -199,11 +292,14 @@ def score(docs: DataFrame, training: DataFrame | Column) -> DataFrame:
             raise RuntimeError("a block's messages are incomplete: its texts changed while they were read")
         held = pa.ipc.open_stream(texts).read_next_batch()
         found, first = tokens_of(text_bytes(held))
-        _, place = np.unique(grams_of(found, first), return_inverse=True)
-        counts = np.concatenate([unpack(r[1]) for r in rows]).astype(np.int64)[place.reshape(ORDER, -1)]
-        alone, chance = read(counts, first, tokens, distinct)
-        sums = lambda x: np.add.reduceat(x, first[:-1])
-        out = [held.column("doc_id"), np.diff(first), sums((counts[0] > 0).astype(np.int64)), sums(np.log10(alone)), sums(np.log10(chance))]
+        keys, place = np.unique(shorten(grams_of(found, first), bits), return_inverse=True)
+        place = place.reshape(ORDER, -1)
+        counts = np.empty(len(keys), np.int64)
+        counts[np.concatenate(deal(keys, parts, bits))] = np.concatenate([unpack(r[1]) for r in rows])
+        alone = (counts + 0.5) / (tokens + 0.5 * (distinct + 1))
+        sums = lambda x: np.add.reduceat(x[place[0]], first[:-1])
+        out = [held.column("doc_id"), np.diff(first), sums((counts > 0).astype(np.int64)), sums(np.log10(alone)),
+               traverse(build(place, counts, first, alone), place[0], first)]
         return pa.Table.from_arrays([pa.array(x) for x in out], ["doc_id", "n_tokens", "n_known", "base_score", "score"]).filter(held.column("scored"))
 
     messages = rows.mapInArrow(asked, MESSAGE_DDL).groupBy("place").applyInArrow(answer, MESSAGE_DDL)

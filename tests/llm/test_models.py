@@ -100,7 +100,7 @@ def test_every_phrase_of_the_corpus_counts(spark):
     assert all(max(s) - min(s) > 3 for s in scores.values())
 
 
-def test_states_have_probability_one_and_blocks_change_nothing(spark, monkeypatch):
+def test_states_have_probability_one_and_blocks_and_runs_change_nothing(spark, monkeypatch):
     draw = random.Random(0)
     rows = [(i, " ".join(draw.choices("abcd", k=draw.randrange(9)))) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -117,8 +117,9 @@ def test_states_have_probability_one_and_blocks_change_nothing(spark, monkeypatc
     for context in [(), *before, ("e",), ("e", "a")]:
         assert math.isclose(sum(chance((*context, w)) for w in "abcd$?"), 1)
     want = {i: sum(math.log10(chance(tuple(t[j - 2:j + 1]))) for j in range(2, len(t))) for i, text in rows for t in [["^", "^", *text.split(), "$"]]}
-    for size in (language_model.BLOCK, 100):
+    for size, run in ((language_model.BLOCK, language_model.RUN), (100, 3)):
         monkeypatch.setattr(language_model, "BLOCK", size)
+        monkeypatch.setattr(language_model, "RUN", run)
         for training in (docs, docs["doc_id"] >= 0):
             got = {r["doc_id"]: r["score"] for r in language_model.score(docs, training).collect()}
             assert got.keys() == want.keys() and all(math.isclose(got[i], want[i], rel_tol=1e-9) for i in want)
