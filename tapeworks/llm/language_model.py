@@ -115,14 +115,25 @@ def deal(keys: np.ndarray, parts: int, bits: int) -> list[np.ndarray]:
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """64-bit numbers, compressed: all first bytes, then all second ones, and so on."""
-    return len(numbers).to_bytes(8, "little") + pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+    """64-bit numbers: their first bytes, their second ones and so on, each compressed by itself.
+
+    Before these stand how many numbers and how many bytes of each there are, and the compressed lengths.
+    """
+    used = (int(numbers.max(initial=0)).bit_length() + 7) // 8
+    planes = numbers.view(np.uint8).reshape(-1, 8).T[:used]
+    packed = [pa.compress(plane.tobytes(), codec="zstd", asbytes=True) for plane in planes]
+    return np.array([len(numbers), used, *map(len, packed)], np.uint32).tobytes() + b"".join(packed)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The numbers given to :func:`pack`, as unsigned ones."""
-    planes = pa.decompress(packed[8:], 8 * int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    size, used = np.frombuffer(packed, np.uint32, 2).tolist()
+    out = np.zeros((size, 8), np.uint8)
+    start = 8 + 4 * used
+    for i, length in enumerate(np.frombuffer(packed, np.uint32, used, 8).tolist()):
+        out[:, i] = np.frombuffer(pa.decompress(packed[start:start + length], size, codec="zstd", asbytes=True), np.uint8)
+        start += length
+    return out.view(np.uint64).ravel()
 
 
 def ask(rows: list[tuple], parts: int, bits: int, seed: tuple) -> pa.RecordBatch:
@@ -187,18 +198,19 @@ def build(place: np.ndarray, counts: np.ndarray, first: np.ndarray, alone: np.nd
     the corpus's count of each n-gram; ``alone`` each one's probability if it is a single word.
     """
     root = len(counts)
+    kind = place.dtype
     starts = np.zeros(place.shape[1], bool)
     starts[first[:-1]] = True
     texts = counts[place[0][first[1] - 1]]  # each has one end
     chance = alone.copy()
-    shorter = np.full(root + ORDER, root)
+    shorter = np.full(root + ORDER, root, kind)
     shorter[root + 1:] = np.arange(root, root + ORDER - 1)
     costs = np.zeros(root + ORDER)
     costs[root + 1:] = [np.log10(k / (texts + k)) for k in STRENGTHS]
     arcs = []
     for n in range(ORDER):
-        somewhere = np.full(root, -1)
-        somewhere[place[n]] = np.arange(place.shape[1])
+        somewhere = np.full(root, -1, kind)
+        somewhere[place[n]] = np.arange(place.shape[1], dtype=kind)
         grams = np.flatnonzero((somewhere >= 0) & ((counts > 0) | (n == 0)))
         at = somewhere[grams]
         context = np.full(len(grams), root)
@@ -210,10 +222,12 @@ def build(place: np.ndarray, counts: np.ndarray, first: np.ndarray, alone: np.nd
             shorter[grams] = place[n - 1][at] if n else root
             costs[grams] = np.log10(STRENGTHS[n] / (counts[grams] + STRENGTHS[n]))
         target = np.where(counts[grams] > 0, grams, root) if n < ORDER - 1 else place[n - 1][at]
-        arcs.append((context * root + place[0][at], np.log10(chance[grams]), target))
-    codes, weights, targets = map(np.concatenate, zip(*arcs, strict=True))
-    order = np.argsort(codes)
-    return Automaton(root, codes[order], weights[order], targets[order], costs, shorter)
+        arcs.append([context.astype(np.int64) * root + place[0][at], np.log10(chance[grams]), target.astype(kind)])
+    codes = np.concatenate([a.pop(0) for a in arcs])
+    order = np.argsort(codes).astype(kind)
+    codes.sort()
+    weights = np.concatenate([a.pop(0) for a in arcs])[order]
+    return Automaton(root, codes, weights, np.concatenate([a.pop(0) for a in arcs])[order], costs, shorter)
 
 
 def traverse(automaton: Automaton, words: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -238,7 +252,7 @@ def traverse(automaton: Automaton, words: np.ndarray, first: np.ndarray) -> np.n
         gained = np.zeros(reading)
         left = np.arange(reading)
         while len(left):
-            code = state[left] * root + word[left]
+            code = state[left].astype(np.int64) * root + word[left]
             arc = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
             there = codes[arc] == code
             found, arc, left = left[there], arc[there], left[~there]
@@ -293,12 +307,13 @@ def score(docs: DataFrame, training: DataFrame | Column) -> DataFrame:
         held = pa.ipc.open_stream(texts).read_next_batch()
         found, first = tokens_of(text_bytes(held))
         keys, place = np.unique(shorten(grams_of(found, first), bits), return_inverse=True)
-        place = place.reshape(ORDER, -1)
+        place = place.reshape(ORDER, -1).astype(np.int32 if place.size < 2**31 - ORDER else np.int64)
         counts = np.empty(len(keys), np.int64)
         counts[np.concatenate(deal(keys, parts, bits))] = np.concatenate([unpack(r[1]) for r in rows])
+        del found, keys, rows
         alone = (counts + 0.5) / (tokens + 0.5 * (distinct + 1))
-        sums = lambda x: np.add.reduceat(x[place[0]], first[:-1])
-        out = [held.column("doc_id"), np.diff(first), sums((counts > 0).astype(np.int64)), sums(np.log10(alone)),
+        sums = lambda x: np.add.reduceat(x, first[:-1])
+        out = [held.column("doc_id"), np.diff(first), sums((counts[place[0]] > 0).astype(np.int64)), sums(np.log10(alone[place[0]])),
                traverse(build(place, counts, first, alone), place[0], first)]
         return pa.Table.from_arrays([pa.array(x) for x in out], ["doc_id", "n_tokens", "n_known", "base_score", "score"]).filter(held.column("scored"))
 
