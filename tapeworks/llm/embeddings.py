@@ -8,6 +8,7 @@ table entries. Only vectors that may be near enough by these are compared exactl
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -110,23 +111,34 @@ def links(queries: np.ndarray, items: np.ndarray, centre: np.ndarray, books: np.
 def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every vector.
 
-    Two vectors are linked if their cosine, in double precision, is ``cosine`` or more;
-    ``n_links`` counts the others that one is linked with, ``component_id`` is the smallest
+    Two vectors of equal length are linked if their cosine, in double precision, is ``cosine`` or
+    more; ``n_links`` counts the others that one is linked with, ``component_id`` is the smallest
     ``vec_id`` reachable over links, and the vector that has it is ``kept``. Vectors that are
-    null, zero, or hold null or non-finite values have no links; neither have vectors of
-    another length than the most frequent one. Equal vectors are searched for once. Within a
-    group of near copies each task hands on one link for each vector, not all pairs.
+    null, zero, or hold null or non-finite values have no links. Each length is searched by
+    itself, with an index of its own. An empty table gives an empty result.
     """
-    spark = vectors.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(vectors.sparkSession)
     kind = np.float32 if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else np.float64
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     fine = F.expr("exists(embedding, x -> x != 0) and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
     usable = vectors.where(fine)
-    lengths = usable.groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    if lengths is None:
+    lengths = [r["d"] for r in usable.select(F.size("embedding").alias("d")).distinct().orderBy("d").collect()]
+    if not lengths:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    classes = usable.where(F.size("embedding") == lengths["d"]).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
+    known = reduce(DataFrame.unionAll, [_search(usable.where(F.size("embedding") == d), cosine, kind) for d in lengths])
+    named = vectors.join(known, "embedding", "left")
+    component = F.coalesce("component_id", "vec_id")
+    return named.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+
+
+def _search(vectors: DataFrame, cosine: float, kind: type) -> DataFrame:
+    """``embedding``, ``n_links`` and ``component_id`` of all different vectors; they have one length.
+
+    Equal vectors are searched for once. Within a group of near copies each task hands on one
+    link for each vector, not all pairs.
+    """
+    spark = vectors.sparkSession
+    classes = vectors.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
     count = classes.count()
     rows = classes.orderBy(F.xxhash64("embedding"), "id").limit(FIT_VECTORS).select("embedding").toArrow().column(0).combine_chunks()
     sample = unit(rows.values.to_numpy().reshape(len(rows), -1))
@@ -181,8 +193,5 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     found = pairs.repartition(spark.sparkContext.defaultParallelism * 4).mapInArrow(searched, "id long, n long, root long").checkpoint()
     roots = connected_components(found.where("id != root").select("id", "root"))
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
-    known = classes.join(counts, "id", "left").join(roots, F.col("id") == F.col("node"), "left").select(
+    return classes.join(counts, "id", "left").join(roots, F.col("id") == F.col("node"), "left").select(
         "embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-    named = vectors.join(known, "embedding", "left")
-    component = F.coalesce("component_id", "vec_id")
-    return named.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))

@@ -96,3 +96,20 @@ def test_vectors_search_enough_lists():
     own = embeddings._apart(x[:3000], index.centres).argmin(1)
     searched = np.argsort(embeddings._apart(moved, index.centres), 1)[:, :index.probes]
     assert near.sum() > 500 and (searched == own[:, None]).any(1)[near].mean() > 0.95
+
+
+def test_vectors_of_each_length_over_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "LIST_SIZE", 100)
+    draw = np.random.default_rng(4)
+    rows, want = [], {}
+    for length, count in ((24, 1500), (10, 700), (3, 2)):
+        x = draw.standard_normal((count, length))
+        x = np.concatenate([x, x[:count // 2] + draw.standard_normal((count // 2, length)) * 0.3, x[:1]])
+        linked = embeddings.unit(x) @ embeddings.unit(x).T >= 0.9
+        want |= {len(rows) + i: int(n) - 1 for i, n in enumerate(linked.sum(1))}
+        rows += [(len(rows) + i, v.tolist()) for i, v in enumerate(x)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r["n_links"] for r in embeddings.near_duplicates(table).collect()}
+    assert got.keys() == want.keys() and all(got[i] <= want[i] for i in want)
+    assert sum(got.values()) >= 0.99 * sum(want.values()) > 1000
+    assert got[len(rows) - 1] == want[len(rows) - 1] >= 1  # a copy, of the rarest length
