@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from tapeworks import params
 from tapeworks.operators import cash, futures, history
+from tapeworks.operators.bars import clean_cash_bars, clean_futures_bars
 from tapeworks.plans import bars as bar_jobs
-from tapeworks.sinks.keyed import evolve_schema, merge_columns, read_stored, table_exists, upsert_table
+from tapeworks.sinks.keyed import evolve_schema, insert_ignore_table, merge_columns, read_stored, table_exists, upsert_table
 from tapeworks.session import scratch_path
 from tapeworks.sources import universe
+from tapeworks.sources.schemas import schema_of
 from tapeworks.sources.tables import read_table
 
 KEYS = ["symbol", "trade_date"]
@@ -235,6 +237,27 @@ def refresh_days(spark: SparkSession, warehouse: str, changed: DataFrame, symbol
             upsert_table(spark, path, futures.rolling_summary(table, sd_rolling).join(later, KEYS, "left_semi"), KEYS, "trade_date")
 
 
+def stored_feature_refresh(spark: SparkSession, root: str, cutoff=None, span: int = params.DEFAULT_SPAN,
+                           sd_rolling: int = params.DEFAULT_SD_ROLLING) -> DataFrame:
+    """The stored daily feature table, all families, after late bars of both markets.
+
+    Bars received before ``cutoff`` (default: the start of the latest trading day) are stored with
+    their features; then the later ones are added, and only the days that they can change are
+    computed again. The table equals that of a full run, whatever the cutoff.
+    """
+    early = F.coalesce(F.col("received_at") < F.lit(cutoff or bar_jobs.latest_day_start(spark, root)).cast("timestamp_ntz"), F.lit(False))
+    warehouse = scratch_path(spark, "warehouse")
+    for part in (early, ~early):
+        changed = []
+        for market, clean, keys in (("cash", clean_cash_bars, bar_jobs.CASH_KEYS), ("futures", clean_futures_bars, bar_jobs.FUTURES_KEYS)):
+            name = f"{market}_bars"
+            rows = clean(read_table(spark, root, name).where(part)).select(*schema_of(name).fieldNames())
+            insert_ignore_table(spark, f"{warehouse}/{name}", rows, keys, "trade_date")
+            changed.append(rows.select(F.lit(market).alias("market"), *KEYS).distinct())
+        refresh_days(spark, warehouse, changed[0].union(changed[1]), span=span, sd_rolling=sd_rolling)
+    return read_stored(spark, f"{warehouse}/daily_features").withColumn("trade_date", F.col("trade_date").cast("date"))
+
+
 def with_lost_rows(spark: SparkSession, path: str, rows: DataFrame, days: DataFrame) -> DataFrame:
     """A family's new rows, and empty ones for stored days that no longer have any.
 

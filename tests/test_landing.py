@@ -12,6 +12,7 @@ from tapeworks.operators import history
 from tapeworks.plans import bars, features, runs
 from tapeworks.sinks.keyed import read_stored
 from tapeworks.sources import universe
+from tests.conftest import data_root
 from tests.test_jobs import CASH_SCHEMA, FUT_SCHEMA, bar, rows_of, store
 
 BAR = ["symbol", "ts", "fut_series", "close", "volume", "coi", "oi"]
@@ -113,3 +114,12 @@ def test_stored_features_after_late_bars_equal_a_full_run(spark, scratch):
     want = features.merged_daily_features(spark, f"{scratch}/all", 5, 4)
     columns = sorted(want.columns)
     assert rows_of(read_stored(spark, f"{wh}/daily_features"), columns) == rows_of(want, columns)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refreshed_feature_table_equals_a_full_run(spark, folder):
+    root = f"{data_root()}/{folder}"
+    want = features.daily_features_merge(spark, root)
+    columns = sorted(want.columns)
+    found = runs.stored_feature_refresh(spark, root)
+    assert rows_of(found, columns) == rows_of(want, columns)
