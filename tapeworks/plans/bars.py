@@ -18,7 +18,7 @@ from tapeworks.operators import bars as bar_ops
 from tapeworks.operators import ingest
 from tapeworks.sinks.first_arrival import apply_first_arrival
 from tapeworks.sinks.keyed import FILE_ROWS, insert_ignore_table, table_exists
-from tapeworks.session import scratch_path
+from tapeworks.session import list_in_few_tasks, scratch_path
 from tapeworks.sources import archives, contracts, schemas, universe
 from tapeworks.sources.tables import read_table
 
@@ -152,13 +152,16 @@ def land_payloads(spark: SparkSession, payloads: DataFrame, instruments: DataFra
     (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name")
      .parquet(f"{warehouse}/rejected_payloads"))
     refresh_archive(spark, warehouse, records)
-    report = quality.missing_report(listed, stored_bars(spark, warehouse, "cash_bars"), stored_bars(spark, warehouse, "futures_bars"), first, last)
+    within = F.col("trade_date").between(F.lit(first), F.lit(last)) if first else F.lit(True)
+    stored = [stored_bars(spark, warehouse, name).where(within) for name in ("cash_bars", "futures_bars")]
+    report = quality.missing_report(listed, *stored, first, last)
     out["missing_data"] = quality.export_report(report, f"{warehouse}/reports/missing_data", full_run=start == stop == 0)
     return {**out, "changed": changed}
 
 
 def stored_bars(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """A bar table of a warehouse with its declared columns; empty folders read as no rows."""
+    list_in_few_tasks(spark)
     return spark.read.schema(schemas.schema_of(name)).parquet(f"{warehouse}/{name}").where("trade_date is not null")
 
 

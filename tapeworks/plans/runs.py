@@ -19,8 +19,8 @@ from tapeworks import params
 from tapeworks.operators import cash, futures, history
 from tapeworks.operators.bars import clean_cash_bars, clean_futures_bars
 from tapeworks.plans import bars as bar_jobs
-from tapeworks.sinks.keyed import evolve_schema, insert_ignore_table, merge_columns, read_stored, table_exists, upsert_table
-from tapeworks.session import scratch_path
+from tapeworks.sinks.keyed import covered_by, evolve_schema, insert_ignore_table, merge_columns, read_stored, table_exists, upsert_table
+from tapeworks.session import computed_once, scratch_path
 from tapeworks.sources import universe
 from tapeworks.sources.schemas import schema_of
 from tapeworks.sources.tables import read_table
@@ -218,15 +218,17 @@ def refresh_days(spark: SparkSession, warehouse: str, changed: DataFrame, symbol
     table then equals one that a full run makes.
     """
     path, touched = f"{warehouse}/daily_features", []
+    changed = computed_once(spark, changed.select("market", *KEYS), "changed")
     for market, summary in SUMMARIES.items():
         bars = bar_jobs.stored_bars(spark, warehouse, f"{market}_bars")
         some = changed.where(F.col("market") == market)
         if market == "cash" and symbols is not None:
             some = some.join(symbols, "symbol", "left_semi")
-        days = scratch_path(spark, f"{market}-days")
-        history.changed_with_later(history.own_days(bars, market), some, span + 1).write.parquet(days)
-        touched.append(spark.read.parquet(days))
-        rows = summary(history.bars_for(bars, market, touched[-1], span), span).join(touched[-1], KEYS, "left_semi")
+        days = computed_once(spark, history.own_days(bars, market), f"{market}-days")
+        touched.append(computed_once(spark, history.changed_with_later(days, some, span + 1), f"{market}-touched"))
+        needed = computed_once(spark, history.needed_days(days, touched[-1], span + 1), f"{market}-needed")
+        bars = history.bars_of_days(covered_by(bars, needed, "trade_date"), needed)
+        rows = summary(bars, span).join(touched[-1], KEYS, "left_semi")
         upsert_table(spark, path, with_lost_rows(spark, path, rows, touched[-1]), KEYS, "trade_date")
     if table_exists(spark, path):
         table = read_stored(spark, path)
@@ -269,7 +271,7 @@ def with_lost_rows(spark: SparkSession, path: str, rows: DataFrame, days: DataFr
         return rows
     had = read_stored(spark, path).where(F.coalesce(*[F.col(c).cast("string") for c in values]).isNotNull()).select(
         "symbol", F.col("trade_date").cast("date").alias("trade_date")).join(days, KEYS, "left_semi")
-    return evolve_schema(had.join(rows, KEYS, "left_anti"), rows.schema).select(*rows.columns).unionByName(rows)
+    return had.join(rows, KEYS, "full_outer").select(*rows.columns)
 
 
 # ---- daily refresh ----------------------------------------------------------------------------

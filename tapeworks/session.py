@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -22,6 +22,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def list_in_few_tasks(spark: SparkSession) -> None:
+    """Let Spark list a table with a folder for each day in a few tasks, not in one task a folder."""
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(4 * spark.sparkContext.defaultParallelism))
+
+
 def local_session(app: str = "tapeworks", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session for development and tests, with the web UI off."""
     spark = (
@@ -61,3 +66,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run's intermediate table."""
     return f"{checkpoint_root(spark)}/tapeworks-{purpose}-{uuid.uuid4().hex}"
+
+
+def computed_once(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` from a scratch table: later steps don't compute them again, and know their size."""
+    path = scratch_path(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

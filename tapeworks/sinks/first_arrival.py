@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.functions.columns import first_per_key
 from tapeworks.session import scratch_path
-from tapeworks.sinks.keyed import FILE_ROWS, _publish, _remove_own, _stored_like, _touched, table_exists
+from tapeworks.sinks.keyed import FILE_ROWS, _publish, _remove_own, _stored_like, covered_by, table_exists
 
 
 def _keyed(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -45,7 +45,7 @@ def apply_first_arrival(spark: SparkSession, path: str, batch: DataFrame, keys:
             if n:
                 _publish(first, path, keys, partition_col, "append", max_rows_per_file)
             return n
-        stored = _touched(_stored_like(spark, path, first, partition_col), first, partition_col).select(*first.columns)
+        stored = covered_by(_stored_like(spark, path, first, partition_col), first, partition_col).select(*first.columns)
         tagged = (_keyed(stored, first, keys, "left_semi").withColumn("_stored", F.lit(True))
                   .unionByName(first.withColumn("_stored", F.lit(False))))
         # Stored rows win exact ties, so a replay changes nothing.

@@ -116,6 +116,42 @@ def test_stored_features_after_late_bars_equal_a_full_run(spark, scratch):
     assert rows_of(read_stored(spark, f"{wh}/daily_features"), columns) == rows_of(want, columns)
 
 
+def test_a_stored_day_is_one_file(spark, scratch):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=n) for n in range(5)]
+    rows = spark.createDataFrame([bar(s, d, m) for s in "ABC" for d in days for m in range(20)], CASH_SCHEMA).withColumn("trade_date", F.to_date("ts"))
+    assert bars.insert_ignore_table(spark, f"{scratch}/bars", rows, bars.CASH_KEYS, "trade_date") == rows.count()
+    runs.upsert_table(spark, f"{scratch}/features", rows.groupBy("symbol", "trade_date").count(), runs.KEYS, "trade_date")
+    for name in ("bars", "features"):
+        assert len(spark.read.parquet(f"{scratch}/{name}").inputFiles()) == len(days)
+
+
+def test_folders_are_listed_in_few_tasks(spark, scratch):
+    days = 600
+    rows = spark.range(days).selectExpr("id", "date_add(date'2020-01-01', cast(id as int)) as trade_date")
+    bars.insert_ignore_table(spark, f"{scratch}/table", rows, ["id"], "trade_date")
+    spark.sparkContext.setJobGroup(scratch, "reading a table of many days")
+    assert read_stored(spark, f"{scratch}/table").count() == days
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup(scratch) for s in status.getJobInfo(j).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(s.numTasks for s in stages if s) < days / 2
+
+
+def test_new_features_are_computed_once(spark, scratch):
+    days = spark.createDataFrame([(s, dt.date(2024, 1, 2)) for s in "ABCD"], "symbol string, trade_date date")
+    days.withColumn("x", F.lit(1)).write.partitionBy("trade_date").parquet(scratch + "/table")
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def value(symbol):
+        seen.add(1)
+        return 2
+
+    rows = days.where("symbol < 'D'").repartition(2).select("symbol", "trade_date", value("symbol").alias("x"))
+    found = runs.with_lost_rows(spark, scratch + "/table", rows, days)
+    assert rows_of(found, ["symbol", "x"]) == [("A", 2), ("B", 2), ("C", 2), ("D", None)] and seen.value == 3
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_refreshed_feature_table_equals_a_full_run(spark, folder):
     root = f"{data_root()}/{folder}"
