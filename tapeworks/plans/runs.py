@@ -254,8 +254,10 @@ def stored_feature_refresh(spark: SparkSession, root: str, cutoff=None, span: in
         for market, clean, keys in (("cash", clean_cash_bars, bar_jobs.CASH_KEYS), ("futures", clean_futures_bars, bar_jobs.FUTURES_KEYS)):
             name = f"{market}_bars"
             rows = clean(read_table(spark, root, name).where(part)).select(*schema_of(name).fieldNames())
-            insert_ignore_table(spark, f"{warehouse}/{name}", rows, keys, "trade_date")
-            changed.append(rows.select(F.lit(market).alias("market"), *KEYS).distinct())
+            # With the day in the key, rows stay where cleaning put them: by symbol and day.
+            insert_ignore_table(spark, f"{warehouse}/{name}", rows, [*keys, "trade_date"], "trade_date")
+            days = history.own_days(read_table(spark, root, name).where(part), market)
+            changed.append(days.select(F.lit(market).alias("market"), *KEYS))
         refresh_days(spark, warehouse, changed[0].union(changed[1]), span=span, sd_rolling=sd_rolling)
     return read_stored(spark, f"{warehouse}/daily_features").withColumn("trade_date", F.col("trade_date").cast("date"))
 
