@@ -50,26 +50,54 @@ def new_weights(seed: int = 0) -> dict[str, np.ndarray]:
     return w | {"look": some(2 * HIDDEN, by=0.3), "out": some(2 * HIDDEN, by=0.3), "bias": np.zeros(1, np.float32)}
 
 
-def windows(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Input numbers (step, window, part; -1 after the end) and the first window of each text.
+class Windows:
+    """The input numbers of many windows, made only for those taken: ``these[:, chosen]``.
 
-    A text without words has one window with nothing in it.
+    What it holds is two bytes for each part of a word, many times less than the numbers of all
+    windows or than the running sums that keys come from.
     """
+
+    def __init__(self, parts: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+        self.parts, self.starts, self.ends = parts, starts, ends  # (word, part); a window's first word, and its text's end
+        self.shape = WINDOW, len(starts), parts.shape[1]
+
+    def __getitem__(self, at: tuple[slice, slice | np.ndarray]) -> np.ndarray:
+        steps, chosen = at
+        words = self.starts[chosen] + np.arange(WINDOW)[steps, None]
+        there = words < self.ends[chosen]
+        inputs = self.parts[np.where(there, words, -1)] + np.arange(self.shape[2], dtype=np.int32) * BUCKETS
+        inputs[~there] = -1
+        return inputs
+
+
+def _parts(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each word and of its first and last letters, and the number of words in each text."""
     words = split(texts, NOT_ALPHANUMERIC)
-    n = len(words.keys)
-    inputs = np.empty((n + 1, 1 + len(PARTS)), np.int32)
-    inputs[n] = -1
-    inputs[:n, 0] = words.keys % np.uint64(BUCKETS)
+    parts = np.empty((len(words.keys), 1 + len(PARTS)), np.uint16)
+    parts[:, 0] = words.keys % np.uint64(BUCKETS)
     for i, k in enumerate(PARTS, 1):
         ends = np.minimum(words.starts + k, words.ends) if k > 0 else words.ends
         starts = words.starts if k > 0 else np.maximum(words.ends + k, words.starts)
-        inputs[:n, i] = words.part(starts, ends) % np.uint64(BUCKETS) + np.uint64(i * BUCKETS)
-    lengths = np.diff(words.first)
+        parts[:, i] = words.part(starts, ends) % np.uint64(BUCKETS)
+    return parts, np.diff(words.first)
+
+
+def cut(texts: list[bytes | None]) -> tuple[Windows, np.ndarray]:
+    """The texts' windows, and the first of each text. A text without words has one with nothing in it."""
+    none = np.zeros((1, 1 + len(PARTS)), np.uint16)  # stands where a window has no word
+    parts, lengths = zip(*(_parts(texts[part]) for part in slices(texts)), (none, np.zeros(0, int)), strict=True)
+    lengths = np.concatenate(lengths)
     counts = np.maximum(1, -(-(lengths - WINDOW) // STEP) + 1)
     first = np.concatenate([[0], np.cumsum(counts)])
-    text = np.repeat(np.arange(len(lengths)), counts)
-    at = words.first[text] + (np.arange(first[-1]) - first[text]) * STEP + np.arange(WINDOW)[:, None]
-    return inputs[np.where(at < words.first[text + 1], at, n)], first
+    text, ends = np.repeat(np.arange(len(lengths)), counts), np.cumsum(lengths)
+    starts = (ends - lengths)[text] + (np.arange(first[-1]) - first[text]) * STEP
+    return Windows(np.concatenate(parts), starts, ends[text]), first
+
+
+def windows(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Input numbers (step, window, part; -1 after the end) and the first window of each text."""
+    inputs, first = cut(texts)
+    return inputs[:, :], first
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -158,7 +186,7 @@ def _learn(w: dict, sums: dict, common: np.ndarray, inputs: np.ndarray, toxic: n
     w["embed"][used] -= rate * d / np.sqrt(sums["embed"][used] + 1e-8)
 
 
-def worst(w: dict, inputs: np.ndarray, first: np.ndarray, block: int = 2048) -> tuple[np.ndarray, np.ndarray]:
+def worst(w: dict, inputs: np.ndarray | Windows, first: np.ndarray, block: int = 2048) -> tuple[np.ndarray, np.ndarray]:
     """All windows' scores, and each text's highest."""
     scores = np.concatenate([forward(w, inputs[:, i:i + block]) for i in range(0, inputs.shape[1], block)])
     return scores, np.maximum.reduceat(scores, first[:-1])
@@ -183,7 +211,7 @@ def train(texts: list[bytes], toxic: list[int], epochs: int = 8, rate: float = 0
     some = np.setdiff1d(order, apart) if label.sum() >= 10 else order
     apart_texts, apart_label = [texts[i] for i in apart], label[apart]
     texts, label = [texts[i] for i in some], label[some]
-    inputs, first = windows(texts)
+    inputs, first = cut(texts)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
     times = np.zeros(len(w["embed"]), np.int32)
     for a, b in zip(first[:-1], first[1:], strict=True):
@@ -202,7 +230,7 @@ def train(texts: list[bytes], toxic: list[int], epochs: int = 8, rate: float = 0
         for i in range(0, len(chosen), 256):
             some = chosen[i:i + 256]
             _learn(w, sums, common, inputs[:, some], label[text[some]], rate)
-    return _calibrated(w, worst(w, *windows(apart_texts))[1], apart_label)
+    return _calibrated(w, worst(w, *cut(apart_texts))[1], apart_label)
 
 
 def _calibrated(w: dict, score: np.ndarray, label: np.ndarray) -> Network:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -56,6 +57,27 @@ def test_toxicity_on_texts_not_seen(spark, odd_docs, no_docs):
     assert toxicity.score(odd_docs, toxicity.train([b"a"], [0])).count() == odd_docs.count()
 
 
+def test_windows_of_many_texts_are_those_of_each():
+    some = [*texts(40), b"", b"...", b" ".join(texts(3000)), *texts(5), b"word"]  # the long one ends a run of texts
+    together, first = toxicity.windows(some)
+    alone = [toxicity.windows([t])[0] for t in some]
+    assert np.array_equal(together, np.concatenate(alone, 1))
+    assert np.array_equal(np.diff(first), [a.shape[1] for a in alone])
+
+
+def test_memory_for_the_texts_to_learn_from():
+    some = [b" ".join(texts(40)) for _ in range(600)]
+    size = sum(map(len, some))
+    tracemalloc.start()
+    try:
+        toxicity.train(some, [0, 1] * 300, epochs=0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert size > 6e6
+    assert peak < 60e6 + 8 * size  # the weights and one run of texts, and little for each byte
+
+
 def test_quality_on_texts_not_seen(spark, odd_docs, no_docs):
     junk = lambda n: [b" ".join(w.upper() + b"!!" for w in t.split()) for t in texts(n)]
     model = quality.train(texts(100) + junk(60), [1] * 100 + [0] * 60)
